@@ -110,3 +110,9 @@ def feature_mart(train: DataFrame, test: DataFrame, bureau: DataFrame, bureau_ba
                   "SK_ID_CURR")
     mart = enrich(mart, previous_means_per_client(previous, card, installments, pos), "SK_ID_CURR")
     return add_ratios(mart)
+
+
+def sentinel_to_null(df: DataFrame, column: str, sentinel: int, flag: str) -> DataFrame:
+    """``flag`` = (column == sentinel), false for NULL; the sentinel becomes NULL."""
+    is_sentinel = F.coalesce(F.col(column) == F.lit(sentinel), F.lit(False))
+    return df.withColumns({flag: is_sentinel, column: F.when(~is_sentinel, F.col(column))})
