@@ -4,7 +4,8 @@ A global window (``Window.orderBy(x)`` with no partition) moves every row into
 one task. The operators here instead range-partition the rows, count each
 partition, and add the counts of the earlier partitions as an offset, so that
 positions, average ranks and exact quantiles are computed by all tasks in
-parallel. The only small table is the per-partition count table, whose size is
+parallel. The range-partitioned rows are checkpointed once, so the
+partition a row belongs to is fixed. The only small table is the per-partition count table, whose size is
 bounded by the number of partitions times the number of groups a partition
 spans.
 """
@@ -16,6 +17,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskframe.session import checkpoint_dir
+
 
 def _partitions(df: DataFrame) -> int:
     spark = df.sparkSession
@@ -36,6 +39,11 @@ def cumulative_before(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     tagged = (df.repartitionByRange(parts, *[F.col(c).asc_nulls_first() for c in groups + order])
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_w", weight.cast("long")))
+    # The partition id is read twice below (partition totals and positions
+    # inside a partition); a reliable checkpoint fixes the assignment so both
+    # reads agree even if a stage is recomputed after an executor loss.
+    checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     totals = tagged.groupBy("_pid", *groups).agg(F.sum("_w").alias("_tot"))
     earlier = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_pid", *groups,
@@ -53,21 +61,24 @@ def row_positions(df: DataFrame, order_cols: Sequence[str], out_col: str = "pos"
     return cumulative_before(df, [], order_cols, None, out_col)
 
 
-def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str) -> DataFrame:
+def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str,
+                        weight_col: str | None = None) -> DataFrame:
     """Distinct non-null values per group with their count and position.
 
     Columns: groups, value, ``cnt``, ``_before`` (rows with a smaller value),
-    ``avg_rank`` (1-based average rank of the tied rows).
+    ``avg_rank`` (1-based average rank of the tied rows). With ``weight_col``
+    each input row stands for that many rows (pre-counted input).
     """
     groups = list(group_cols)
+    weight = F.sum(F.col(weight_col)) if weight_col else F.count(F.lit(1))
     counts = (df.where(F.col(value_col).isNotNull())
-              .groupBy(*groups, value_col).agg(F.count(F.lit(1)).alias("cnt")))
+              .groupBy(*groups, value_col).agg(weight.cast("long").alias("cnt")))
     ranked = cumulative_before(counts, groups, [value_col], "cnt")
     return ranked.withColumn("avg_rank", F.col("_before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0))
 
 
 def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float]) -> DataFrame:
+                    probs: Sequence[float], weight_col: str | None = None) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For n non-null values per group, the p-quantile is read at 0-based
@@ -78,7 +89,7 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
     against the target table (groups x probabilities x 2 rows).
     """
     groups = list(group_cols)
-    ranked = value_counts_ranked(df, groups, value_col)
+    ranked = value_counts_ranked(df, groups, value_col, weight_col)
     sizes = ranked.groupBy(*groups).agg(F.sum("cnt").alias("_n"))
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
     targets = (sizes.select(*groups, "_n", F.explode(prob_array).alias("p"))
