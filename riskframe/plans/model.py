@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.exprs import numeric_columns
 from riskframe.operators import features as feat
-from riskframe.operators import regression, sampling
+from riskframe.operators import knn, regression, sampling
 from riskframe.operators.ranking import exact_quantiles
 from riskframe.operators.rollup import stack
 from riskframe.operators.stats import correlations_with
@@ -273,3 +273,117 @@ def polynomial_target_correlations(spark: SparkSession, data_dir: str) -> DataFr
     poly = polynomial_features(spark, data_dir).where(F.col(TARGET).isNotNull())
     names = [name for name, _ in feat.polynomial_terms(POLY_COLUMNS, 3)]
     return correlations_with(poly, names, TARGET)
+
+
+KNN_SCORES = ["EXT_SOURCE_1", "EXT_SOURCE_2", "EXT_SOURCE_3"]
+KNN_NEIGHBOURS = 5
+KNN_GRID = list(range(3, 16))
+
+
+def knn_impute(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> DataFrame:
+    """External-score gaps filled from the k most similar training clients.
+
+    Similarity uses the three scores and the age in years; a gap without
+    any donor gets the column mean.
+    """
+    train = read_table(spark, data_dir, "application_train")
+    rows = train.select(KEY, *[F.col(c).cast("double").alias(c) for c in KNN_SCORES],
+                        (F.abs(F.col("DAYS_BIRTH")) / F.lit(365.0)).alias("AGE_YEARS"))
+    feats = [*KNN_SCORES, "AGE_YEARS"]
+    cands = knn.knn_candidates(rows, KEY, feats, KNN_SCORES, k)
+    fills = knn.knn_fill_values(cands, [k])
+    filled = knn.apply_fills(rows, KEY, fills, f"fill_{k}", KNN_SCORES)
+    return feat.fill_values(filled.select(KEY, *KNN_SCORES), feat.fit_means(rows, KNN_SCORES))
+
+
+def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], ks: list[int],
+                   train_folds: dict[int, list[int]]) -> dict[tuple[int, int], float]:
+    """{(held-out fold, k): mse} of OLS after k-nearest-neighbour imputation from the training folds.
+
+    Rows are replicated once per (held-out fold, k), filled with the donors
+    of that fold, and reduced to per-group sufficient statistics in one
+    pass; gaps without a donor get the training-fold mean.
+    """
+    gaps = [r for r in table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).collect()][0]
+    targets = [c for c in features if gaps[c] > 0]
+    folds_needed = sorted(train_folds)
+    if targets:
+        cands = knn.knn_candidates(table, KEY, features, targets, max(ks), "fold", train_folds)
+        fills = knn.knn_fill_values(cands, ks)
+        long_fills = fills.select("qkey", "held_out", "target", F.explode(F.array(
+            *[F.struct(F.lit(kk).alias("k"), F.col(f"fill_{kk}").alias("v")) for kk in ks])).alias("e"))
+        wide = (long_fills.select("qkey", "held_out", F.col("e.k").alias("k"), "target", F.col("e.v").alias("v"))
+                .groupBy("qkey", "held_out", "k").pivot("target", targets).agg(F.first("v")))
+        wide = wide.select(F.col("qkey").alias(KEY), "held_out", "k", *[F.col(t).alias(f"_f_{t}") for t in targets])
+    combos = F.array(*[F.struct(F.lit(f).alias("held_out"), F.lit(kk).alias("k")) for f in folds_needed for kk in ks])
+    allowed = F.lit(False)
+    for f in folds_needed:
+        allowed = allowed | ((F.col("held_out") == f) & F.col("fold").isin(train_folds[f] + [f]))
+    expanded = (table.select("*", F.explode(combos).alias("_c"))
+                .select("*", F.col("_c.held_out").alias("held_out"), F.col("_c.k").alias("k")).drop("_c")
+                .where(allowed))
+    if targets:
+        expanded = expanded.join(wide, [KEY, "held_out", "k"], "left").withColumns(
+            {t: F.coalesce(F.col(t), F.col(f"_f_{t}")) for t in targets}).drop(*[f"_f_{t}" for t in targets])
+    group = (F.col("held_out") * 10000 + F.col("k") * 2 + (F.col("fold") == F.col("held_out")).cast("int"))
+    grouped = expanded.withColumn("_grp", group).cache()
+    try:
+        std, _, _ = regression.standardize(grouped, features)
+        stats = regression.fold_statistics(std, features, TARGET, "_grp")
+        params = {}
+        for f in folds_needed:
+            for kk in ks:
+                tr = f * 10000 + kk * 2
+                if tr not in stats:
+                    continue
+                sub = {0: stats[tr], 1: stats.get(tr + 1, stats[tr])}
+                train_stats, fill, active = regression.training_fill(sub, 1, "mean")
+                beta = regression.solve_ols(train_stats.gram(fill), active)
+                params[tr + 1] = (beta, np.where(active, fill[1:-1], 0.0))
+        errs = regression.held_out_errors(std, features, TARGET, "_grp", params).collect()
+    finally:
+        grouped.unpersist()
+    return {(int(r["fold"]) // 10000, (int(r["fold"]) % 10000) // 2): float(r["mse"]) for r in errs}
+
+
+def knn_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Five-fold MSE of OLS after 5-nearest-neighbour imputation from the training folds; fold 0 = mean."""
+    table, features = model_table(spark, data_dir)
+    folds = {f: [g for g in range(1, N_FOLDS + 1) if g != f] for f in range(1, N_FOLDS + 1)}
+    scores = _knn_cv_scores(spark, table, features, [KNN_NEIGHBOURS], folds)
+    out = _cv_table(spark, sorted((f, s) for (f, _), s in scores.items()))
+    if output is not None:
+        write_csv(out.coalesce(1), output)
+    return out
+
+
+def knn_imputer_grid_search(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED,
+                            output: str | None = None) -> DataFrame:
+    """Choose k in 3..15 by five-fold CV on an exact 80 % split, then refit on
+    the 80 % and score the held-out 20 %.
+
+    One row per k: fold scores, their mean, ``best`` (lowest mean, smallest k
+    on ties) and ``holdout_mse`` for the best k.
+    """
+    train, test = _apps(spark, data_dir)
+    enc_train, _, features = encode_tables(train, test)
+    split = sampling.holdout_split(enc_train.select(KEY), KEY, "0.2", seed)
+    fit_keys = split.where(~F.col("is_holdout")).select(KEY)
+    folds = sampling.contiguous_folds(fit_keys, KEY, N_FOLDS)
+    holdout_fold = N_FOLDS + 1
+    assigned = folds.unionByName(split.where(F.col("is_holdout")).select(KEY, F.lit(holdout_fold).alias("fold")))
+    table = enc_train.join(assigned, KEY)
+    cv_folds = {f: [g for g in range(1, N_FOLDS + 1) if g != f] for f in range(1, N_FOLDS + 1)}
+    scores = _knn_cv_scores(spark, table, features, KNN_GRID, cv_folds)
+    means = {kk: float(np.mean([scores[(f, kk)] for f in range(1, N_FOLDS + 1)])) for kk in KNN_GRID}
+    best_k = min(KNN_GRID, key=lambda kk: (means[kk], kk))
+    final = _knn_cv_scores(spark, table, features, [best_k], {holdout_fold: list(range(1, N_FOLDS + 1))})
+    holdout = final[(holdout_fold, best_k)]
+    rows = [(kk, *[scores[(f, kk)] for f in range(1, N_FOLDS + 1)], means[kk], kk == best_k,
+             holdout if kk == best_k else None) for kk in KNN_GRID]
+    out = spark.createDataFrame(rows, "k int, mse_fold1 double, mse_fold2 double, mse_fold3 double, "
+                                      "mse_fold4 double, mse_fold5 double, mse_mean double, best boolean, "
+                                      "holdout_mse double")
+    if output is not None:
+        write_csv(out.coalesce(1), output)
+    return out
