@@ -135,3 +135,102 @@ SELECT k AS code, url, creator, created_t, last_modified_t, product_name, brands
 FROM ranked WHERE rn = 1
 """.format(rest=", ".join(f"{c} ASC NULLS FIRST" for c in ["creator", "product_name", "brands", "countries_fr",
                                                            "energy_100g"]))
+
+
+# Fields a kept product must have, and the columns of the cleaned table.
+REQUIRED_FIELDS = ["code", "product_name", "brands"]
+CLEAN_COLUMNS = ["code", "url", "product_name", "brands", "countries_fr", "nutrition_score_fr_100g",
+                 "nutrition_grade_fr", "additives_n", "additives_fr", "quantity", "energy_100g", "proteins_100g",
+                 "sugars_100g", "fiber_100g", "salt_100g"]
+CLEAN_NUMERIC = ["nutrition_score_fr_100g", "additives_n", "energy_100g", "proteins_100g", "sugars_100g",
+                 "fiber_100g", "salt_100g"]
+CLEAN_TEXT_FILL = ["nutrition_grade_fr", "additives_fr", "quantity"]
+K_GRID = list(range(1, 16))
+ROW_ID = "_row_id"
+
+
+def _kept_products(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Required fields present, whitelisted columns, country substring; with a stable row id.
+
+    The id comes from ``monotonically_increasing_id`` and the rows are
+    checkpointed right after, so the id stays the same in every later job.
+    """
+    from riskframe.session import checkpoint_dir
+    food = read_table(spark, data_dir, "food_products")
+    kept = cleaning.contains_filter(cleaning.drop_nulls(food, REQUIRED_FIELDS).select(*CLEAN_COLUMNS),
+                                    "countries_fr", country)
+    checkpoint_dir(spark)
+    return kept.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
+
+
+def knn_k_errors(rows: DataFrame, key: str, columns: list[str], ks: list[int]) -> DataFrame:
+    """k, rmse, n_values: error of imputing every known value from its k nearest other rows."""
+    from riskframe.operators import knn
+    cands = knn.knn_candidates(rows, key, columns, columns, max(ks), leave_one_out=True)
+    fills = knn.knn_fill_values(cands, ks)
+    truth = rows.select(F.col(key).cast("long").alias("qkey"), *[F.col(c).cast("double").alias(c) for c in columns])
+    truth_long = truth.unpivot(["qkey"], columns, "target", "truth").where(F.col("truth").isNotNull())
+    joined = fills.join(truth_long, ["qkey", "target"])
+    errs = joined.select(F.explode(F.array(*[
+        F.struct(F.lit(kk).alias("k"), F.pow(F.col(f"fill_{kk}") - F.col("truth"), 2).alias("se")) for kk in ks]
+    )).alias("e")).select("e.k", "e.se")
+    return errs.groupBy("k").agg(F.sqrt(F.avg("se")).alias("rmse"), F.count("se").alias("n_values"))
+
+
+def food_knn_k_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Neighbour count for imputing the numeric food columns, chosen by leave-one-out RMSE.
+
+    Over the kept French products, every known numeric value is hidden in
+    turn and imputed from its k nearest other products; one row per k in
+    1..15 with the RMSE over all values, the number of values, and ``best``
+    (lowest RMSE, smallest k on ties).
+    """
+    kept = _kept_products(spark, data_dir)
+    errs = knn_k_errors(kept, ROW_ID, CLEAN_NUMERIC, K_GRID)
+    from pyspark.sql import Window
+    order = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("k").asc())
+    return errs.withColumn("best", F.row_number().over(order) == 1).select(
+        F.col("k").cast("int"), "rmse", F.col("n_values").cast("long"), "best")
+
+
+def clean_food_products_with_report(spark: SparkSession, data_dir: str, k: int | None = None,
+                                    output: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """The cleaned products and a one-row report.
+
+    Steps: required fields, column whitelist, French products, numeric gaps
+    filled by k-nearest-neighbour imputation (k from ``food_knn_k_choice``
+    unless given; a gap without donor gets the column mean), text gaps filled
+    with the most frequent value, then the 0..100 g range filter. The report
+    holds rows_start, rows_end, kept_pct and range_removed_pct; with
+    ``output`` the cleaned table is written there as CSV with a header.
+    """
+    from riskframe.operators import knn
+    from riskframe.operators.features import fill_values, fit_means
+    food = read_table(spark, data_dir, "food_products")
+    kept = _kept_products(spark, data_dir)
+    if k is None:
+        choice = food_knn_k_choice(spark, data_dir).where(F.col("best")).first()
+        k = int(choice["k"]) if choice is not None else 5
+    cands = knn.knn_candidates(kept, ROW_ID, CLEAN_NUMERIC, CLEAN_NUMERIC, k)
+    fills = knn.knn_fill_values(cands, [k])
+    filled = knn.apply_fills(kept.withColumns({c: F.col(c).cast("double") for c in CLEAN_NUMERIC}), ROW_ID, fills,
+                             f"fill_{k}", CLEAN_NUMERIC)
+    filled = fill_values(filled, fit_means(kept, CLEAN_NUMERIC))
+    filled = cleaning.fill_with(filled, cleaning.most_frequent(kept, CLEAN_TEXT_FILL))
+    before_range = filled.checkpoint(eager=True)
+    cleaned = cleaning.range_filter(before_range, GRAM_NUTRIENTS, 0.0, 100.0).select(*CLEAN_COLUMNS)
+    if output is not None:
+        cleaned.write.mode("overwrite").option("header", True).csv(output)
+    rows_start = food.count()
+    rows_mid = before_range.count()
+    rows_end = cleaned.count()
+    report = spark.createDataFrame(
+        [(rows_start, rows_end, 100.0 * rows_end / rows_start if rows_start else None,
+          100.0 * (rows_mid - rows_end) / rows_mid if rows_mid else None)],
+        "rows_start long, rows_end long, kept_pct double, range_removed_pct double")
+    return cleaned, report
+
+
+def clean_food_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned French products, without nulls (see ``clean_food_products_with_report``)."""
+    return clean_food_products_with_report(spark, data_dir)[0]
