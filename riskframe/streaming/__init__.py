@@ -1,0 +1,7 @@
+"""Streaming entry points.
+
+Every input of the credit and product studies is a finite table, so no job
+reads a stream. Incremental loads of the product export are handled as
+batch upserts (``riskframe.operators.cleaning.upsert_newest_versions``),
+which a Structured Streaming ``foreachBatch`` sink can call per micro-batch.
+"""
