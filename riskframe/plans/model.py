@@ -68,6 +68,32 @@ def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     return vocab.transform_long(both, KEY)
 
 
+def _one_hot_sql(text_columns: list[str]) -> str:
+    def long(table: str) -> str:
+        return " UNION ALL ".join(f"SELECT SK_ID_CURR, '{c}' AS column_name, {c} AS value FROM {table}"
+                                  for c in text_columns)
+    return f"""
+WITH tr AS ({long("application_train")}),
+     te AS ({long("application_test")}),
+     multi AS (SELECT column_name FROM tr GROUP BY column_name
+               HAVING count(DISTINCT value) + CASE WHEN count(*) > count(value) THEN 1 ELSE 0 END > 2),
+     kept AS (SELECT DISTINCT column_name, value FROM tr WHERE value IS NOT NULL
+                AND column_name IN (SELECT column_name FROM multi)
+              INTERSECT SELECT DISTINCT column_name, value FROM te WHERE value IS NOT NULL),
+     rows AS (SELECT * FROM tr UNION ALL SELECT * FROM te)
+SELECT r.SK_ID_CURR, k.column_name || '_' || k.value AS feature,
+       coalesce(r.value = k.value, false)::INT AS indicator
+FROM rows r JOIN kept k ON r.column_name = k.column_name
+"""
+
+
+# Text columns of the applications, used by the SQL statement of the one-hot encoding.
+ONE_HOT_ENCODING_SQL = _one_hot_sql([
+    "NAME_CONTRACT_TYPE", "CODE_GENDER", "FLAG_OWN_CAR", "FLAG_OWN_REALTY", "NAME_TYPE_SUITE", "NAME_INCOME_TYPE",
+    "NAME_EDUCATION_TYPE", "NAME_FAMILY_STATUS", "NAME_HOUSING_TYPE", "OCCUPATION_TYPE",
+    "WEEKDAY_APPR_PROCESS_START", "ORGANIZATION_TYPE", "EMERGENCYSTATE_MODE"])
+
+
 def encode_tables(train: DataFrame, test: DataFrame) -> tuple[DataFrame, DataFrame, list[str]]:
     """Encoded train (with TARGET) and test tables and the feature column list."""
     codes, vocab = fit_encoders(train, test)
@@ -200,9 +226,9 @@ def _cv(spark: SparkSession, data_dir: str, rule: str) -> list[tuple[int, float]
     table, features = model_table(spark, data_dir)
     table = table.cache()
     try:
-        std, _, _ = regression.standardize(table, features)
+        std, _, devs = regression.standardize(table, features)
         medians = held_out_medians(std, features) if rule == "median" else None
-        return regression.cross_validated_mse(std, features, TARGET, "fold", rule, medians)
+        return regression.cross_validated_mse(std, features, TARGET, "fold", rule, medians, devs)
     finally:
         table.unpersist()
 
@@ -328,7 +354,7 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
     group = (F.col("held_out") * 10000 + F.col("k") * 2 + (F.col("fold") == F.col("held_out")).cast("int"))
     grouped = expanded.withColumn("_grp", group).cache()
     try:
-        std, _, _ = regression.standardize(grouped, features)
+        std, _, devs = regression.standardize(grouped, features)
         stats = regression.fold_statistics(std, features, TARGET, "_grp")
         params = {}
         for f in folds_needed:
@@ -338,7 +364,7 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
                     continue
                 sub = {0: stats[tr], 1: stats.get(tr + 1, stats[tr])}
                 train_stats, fill, active = regression.training_fill(sub, 1, "mean")
-                beta = regression.solve_ols(train_stats.gram(fill), active)
+                beta = regression.solve_ols(train_stats.gram(fill), active, devs)
                 params[tr + 1] = (beta, np.where(active, fill[1:-1], 0.0))
         errs = regression.held_out_errors(std, features, TARGET, "_grp", params).collect()
     finally:
