@@ -1,5 +1,8 @@
 from riskframe.functions.exprs import (
     age_years,
+    convert_types,
+    narrow_types,
+    percent_label,
     numeric_columns,
     pearson,
     percent,
@@ -12,6 +15,9 @@ from riskframe.functions.special import chi2_upper_tail, f_upper_tail
 
 __all__ = [
     "age_years",
+    "convert_types",
+    "narrow_types",
+    "percent_label",
     "chi2_upper_tail",
     "f_upper_tail",
     "numeric_columns",

@@ -83,3 +83,31 @@ def null_mask(c: str) -> Column:
 def age_years(days_birth: str | Column = "DAYS_BIRTH") -> Column:
     """abs(day offset of birth) / 365, the client age in years."""
     return F.abs(col_of(days_birth)).cast("double") / F.lit(365.0)
+
+
+def percent_label(value: str | Column, decimals: int = 2) -> Column:
+    """Text such as '12.34%' for a percentage value; NULL stays NULL."""
+    v = col_of(value).cast("double")
+    return F.when(v.isNotNull(), F.format_string(f"%.{decimals}f%%", v))
+
+
+def narrow_types(df: DataFrame) -> DataFrame:
+    """double -> float and bigint -> int, to halve the memory of wide numeric tables.
+
+    The integer cast is checked (ANSI): a value outside the int range fails
+    the job instead of wrapping around.
+    """
+    exprs = []
+    for field in df.schema.fields:
+        if isinstance(field.dataType, T.DoubleType):
+            exprs.append(F.col(field.name).cast("float").alias(field.name))
+        elif isinstance(field.dataType, T.LongType):
+            exprs.append(F.col(field.name).cast("int").alias(field.name))
+        else:
+            exprs.append(F.col(field.name))
+    return df.select(*exprs)
+
+
+def convert_types(df: DataFrame, spec: dict[str, str]) -> DataFrame:
+    """Cast columns by a {column: Spark type} specification; unparseable values become NULL."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in spec.items()})

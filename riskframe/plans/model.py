@@ -286,17 +286,24 @@ def predict_default_test(spark: SparkSession, data_dir: str, output: str | None
 
 
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Degree-3 monomials of the external scores and DAYS_BIRTH (median-filled) per training client."""
-    train = read_table(spark, data_dir, "application_train")
+    """Degree-3 monomials of the external scores and DAYS_BIRTH for train and test clients.
+
+    Gaps are filled with the training median first; the monomial columns are
+    named like 'EXT_SOURCE_1^2 DAYS_BIRTH' (constant '1' first) and joined to
+    each client by key, with TARGET (NULL for test) and ``is_test``.
+    """
+    train, test = _apps(spark, data_dir)
     medians = feat.fit_medians(train, POLY_COLUMNS)
-    filled = feat.fill_values(train.select(KEY, TARGET, *[F.col(c).cast("double").alias(c) for c in POLY_COLUMNS]),
-                              medians)
-    return feat.polynomial_features(filled, POLY_COLUMNS, 3, keep=[KEY, TARGET])
+    rows = stack(train.select(KEY, TARGET, *POLY_COLUMNS).withColumn("is_test", F.lit(False)),
+                 test.select(KEY, *POLY_COLUMNS).withColumn("is_test", F.lit(True)))
+    filled = feat.fill_values(rows.select(KEY, TARGET, "is_test",
+                                          *[F.col(c).cast("double").alias(c) for c in POLY_COLUMNS]), medians)
+    return feat.polynomial_features(filled, POLY_COLUMNS, 3, keep=[KEY, TARGET, "is_test"])
 
 
 def polynomial_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each degree-3 monomial with TARGET (constant columns give NULL)."""
-    poly = polynomial_features(spark, data_dir).where(F.col(TARGET).isNotNull())
+    poly = polynomial_features(spark, data_dir).where(~F.col("is_test") & F.col(TARGET).isNotNull())
     names = [name for name, _ in feat.polynomial_terms(POLY_COLUMNS, 3)]
     return correlations_with(poly, names, TARGET)
 

@@ -186,3 +186,26 @@ def build_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup.feature_mart(t["application_train"], t["application_test"], t["bureau"], t["bureau_balance"],
                                t["previous_application"], t["pos_cash_balance"], t["credit_card_balance"],
                                t["installments_payments"])
+
+
+CLIENT_FEATURE_MART_SQL = f"""
+WITH a AS (SELECT *, false AS is_test FROM application_train
+           UNION ALL BY NAME SELECT *, true AS is_test FROM application_test),
+     bc AS ({BUREAU_LOAN_COUNT_SQL}),
+     bm AS ({BUREAU_MEANS_PER_CLIENT_SQL}),
+     pc AS ({PREVIOUS_APPLICATION_COUNT_SQL}),
+     pm AS ({PREVIOUS_MEANS_PER_CLIENT_SQL})
+SELECT a.*, bc.PREVIOUS_LOANS_COUNT, bm.* EXCLUDE (SK_ID_CURR), pc.PREVIOUS_APPLICATION_COUNT,
+       pm.* EXCLUDE (SK_ID_CURR),
+       a.AMT_CREDIT::DOUBLE / nullif(a.AMT_INCOME_TOTAL, 0) AS CREDIT_INCOME_PERCENT,
+       a.AMT_ANNUITY::DOUBLE / nullif(a.AMT_INCOME_TOTAL, 0) AS ANNUITY_INCOME_PERCENT,
+       a.AMT_ANNUITY::DOUBLE / nullif(a.AMT_CREDIT, 0) AS CREDIT_TERM,
+       a.DAYS_EMPLOYED::DOUBLE / nullif(a.DAYS_BIRTH, 0) AS DAYS_EMPLOYED_PERCENT
+FROM a LEFT JOIN bc ON bc.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN bm ON bm.SK_ID_CURR = a.SK_ID_CURR
+     LEFT JOIN pc ON pc.SK_ID_CURR = a.SK_ID_CURR LEFT JOIN pm ON pm.SK_ID_CURR = a.SK_ID_CURR
+"""
+
+
+def client_feature_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The client feature mart (see ``build_feature_mart``)."""
+    return build_feature_mart(spark, data_dir)

@@ -270,3 +270,13 @@ def test_cross_validated_ols_matches_numpy(spark):
         beta = np.linalg.lstsq(a - xm, y[tr] - ym, rcond=None)[0]
         want = np.mean((y[te] - (ym + (b - xm) @ beta)) ** 2)
         assert got[f] == pytest.approx(want, rel=1e-6)
+
+
+def test_type_helpers(spark):
+    from riskframe.functions import convert_types, narrow_types, percent_label
+    df = spark.createDataFrame([(1, 2.5, "3", "x"), (None, None, "4.5", None)], "a long, b double, c string, d string")
+    narrow = narrow_types(df)
+    assert dict(narrow.dtypes) == {"a": "int", "b": "float", "c": "string", "d": "string"}
+    conv = convert_types(df, {"c": "int", "d": "double"}).collect()
+    assert [r["c"] for r in conv] == [3, None] and [r["d"] for r in conv] == [None, None]
+    assert [r[0] for r in df.select(percent_label("b")).collect()] == ["2.50%", None]
