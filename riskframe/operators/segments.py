@@ -50,15 +50,19 @@ def segment_rates(df: DataFrame, columns: Sequence[str], target: str = "TARGET")
 
 
 def segment_report(df: DataFrame, column: str, target: str = "TARGET",
-                   domain: Sequence[str] | None = None, nonnull_denominators: bool = False) -> DataFrame:
+                   domain: Sequence[str] | None = None, nonnull_denominators: bool = False,
+                   weight_col: str | None = None) -> DataFrame:
     """Rates for one column: column, n, n_default, default_rate, share_of_rows, share_of_defaults.
 
     With ``domain`` every listed value gets a row (count 0 when absent) and
     values outside it are left out of the rows but kept in the totals. With
     ``nonnull_denominators`` the shares are over rows whose value is non-null.
+    With ``weight_col`` each input row stands for that many rows (pre-counted input).
     """
+    w = F.col(weight_col) if weight_col else F.lit(1)
     grouped = df.groupBy(F.col(column).alias("value")).agg(
-        F.count(F.lit(1)).alias("n"), F.coalesce(F.sum(_is_default(target)), F.lit(0)).alias("n_default"))
+        F.coalesce(F.sum(w), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(w * _is_default(target)), F.lit(0)).alias("n_default"))
     everything = Window.partitionBy()
     scope = F.col("value").isNotNull() if nonnull_denominators else F.lit(True)
     grouped = (grouped

@@ -86,13 +86,20 @@ FROM application_train GROUP BY 1
 
 
 def _labelled_children(spark: SparkSession, data_dir: str, child: str, column: str) -> DataFrame:
+    """Child rows counted per (client, category), then given the client's label.
+
+    Counting before the join turns a client with a very large history into a
+    handful of rows, so the join never meets a hot key; ``_w`` carries the
+    number of child rows each joined row stands for.
+    """
     labels = read_table(spark, data_dir, "application_train").select("SK_ID_CURR", "TARGET")
-    rows = read_table(spark, data_dir, child).select("SK_ID_CURR", column)
-    return rows.join(labels, "SK_ID_CURR", "inner")
+    counted = (read_table(spark, data_dir, child).groupBy("SK_ID_CURR", column)
+               .agg(F.count(F.lit(1)).alias("_w")))
+    return counted.join(labels, "SK_ID_CURR", "inner")
 
 
 def _child_defaults(joined: DataFrame, column: str, nonnull_denominators: bool) -> DataFrame:
-    rep = segment_report(joined, column, nonnull_denominators=nonnull_denominators)
+    rep = segment_report(joined, column, nonnull_denominators=nonnull_denominators, weight_col="_w")
     return rep.select(column, "n", "n_default", percent("n_default", "n").alias("default_rate"),
                       "share_of_rows", "share_of_defaults")
 
@@ -130,7 +137,7 @@ PREVIOUS_CLIENT_TYPE_DEFAULTS_SQL = _child_defaults_sql("previous_application",
 def bureau_status_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bureau credits per status with the current outcome of their holder."""
     joined = _labelled_children(spark, data_dir, "bureau", "CREDIT_ACTIVE")
-    rep = segment_report(joined, "CREDIT_ACTIVE")
+    rep = segment_report(joined, "CREDIT_ACTIVE", weight_col="_w")
     return rep.select("CREDIT_ACTIVE", "n", "n_default", rate_or_zero("n_default", "n").alias("default_rate"),
                       "share_of_rows")
 

@@ -40,9 +40,11 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
 def checkpoint_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
-    Uses the checkpoint folder of the Spark context, else ``spark.checkpoint.dir``
-    of the session configuration. Only when neither is set (a local run) a
-    fresh local folder is created and given to the context.
+    Uses the checkpoint folder of the Spark context, else
+    ``spark.checkpoint.dir`` of the configuration. Only a local session
+    without either gets a fresh local folder; on a cluster a machine-local
+    folder would not survive the loss of an executor, so the setting is
+    required there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -50,6 +52,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     current = sc.getConf().get("spark.checkpoint.dir", None)
     if not current:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         current = tempfile.mkdtemp(prefix="riskframe-ckpt-")
     sc.setCheckpointDir(current)
     return sc.getCheckpointDir() or current
