@@ -222,14 +222,21 @@ def _cv_table(spark: SparkSession, scores: list[tuple[int, float]]) -> DataFrame
     return spark.createDataFrame(rows, "fold int, mse double")
 
 
-def _cv(spark: SparkSession, data_dir: str, rule: str) -> list[tuple[int, float]]:
+def _cv(spark: SparkSession, data_dir: str, rules: tuple[str, ...]) -> dict[str, list[tuple[int, float]]]:
+    """{rule: [(fold, mse)]} for each fill rule, from one model table and one statistics pass."""
     table, features = model_table(spark, data_dir)
     table = table.cache()
+    std = None
     try:
         std, _, devs = regression.standardize(table, features)
-        medians = held_out_medians(std, features) if rule == "median" else None
-        return regression.cross_validated_mse(std, features, TARGET, "fold", rule, medians, devs)
+        std = std.cache()
+        medians = held_out_medians(std, features) if "median" in rules else None
+        stats = regression.fold_statistics(std, features, TARGET, "fold")
+        return {rule: regression.cross_validated_mse(std, features, TARGET, "fold", rule, medians, devs, stats)
+                for rule in rules}
     finally:
+        if std is not None:
+            std.unpersist()
         table.unpersist()
 
 
@@ -238,7 +245,7 @@ def mean_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = Non
 
     With ``output`` the table is written there as CSV.
     """
-    out = _cv_table(spark, _cv(spark, data_dir, "mean"))
+    out = _cv_table(spark, _cv(spark, data_dir, ("mean",))["mean"])
     if output is not None:
         write_csv(out.coalesce(1), output)
     return out
@@ -246,7 +253,7 @@ def mean_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def median_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five-fold MSE of OLS after exact median imputation; fold 0 is the mean of the five."""
-    out = _cv_table(spark, _cv(spark, data_dir, "median"))
+    out = _cv_table(spark, _cv(spark, data_dir, ("median",))["median"])
     if output is not None:
         write_csv(out.coalesce(1), output)
     return out
@@ -255,8 +262,9 @@ def median_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = N
 def imputer_choice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mean against median imputation by cross-validated error; median wins exact ties."""
     rows = []
+    results = _cv(spark, data_dir, ("mean", "median"))
     for method in ("mean", "median"):
-        scores = [s for _, s in _cv(spark, data_dir, method)]
+        scores = [s for _, s in results[method]]
         rows.append((method, *scores, float(np.mean(scores))))
     best_mean = min(r[-1] for r in rows)
     winner = "median" if rows[1][-1] == best_mean else "mean"

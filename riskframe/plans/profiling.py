@@ -15,6 +15,7 @@ from riskframe.functions.exprs import null_mask, numeric_columns, string_columns
 from riskframe.operators import integrity, profile
 from riskframe.operators.rollup import stack
 from riskframe.operators.stats import correlation_matrix
+from riskframe.session import quarantine_dir as configured_quarantine
 from riskframe.sources import CREDIT_TABLES, SOURCE_TABLES, read_table
 
 # Columns of the applications that go missing in groups.
@@ -263,8 +264,10 @@ def validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_source_tables(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Validate keys and labels; rows with a null or repeated key are written to
-    ``quarantine_dir/<table>``. Without a quarantine folder a failed key check
-    raises ``DataCheckError``."""
+    ``quarantine_dir/<table>`` (default: the ``riskframe.quarantine.dir``
+    setting). Without a quarantine folder a failed key check raises
+    ``DataCheckError``."""
+    quarantine_dir = quarantine_dir or configured_quarantine(spark)
     report = validation_report(spark, data_dir).cache()
     failed = [r["table_name"] for r in report.where(
         (F.col("null_key_rows") > 0) | (F.col("dup_key_rows") > 0)).select("table_name").collect()]
@@ -289,6 +292,8 @@ VALIDATE_SOURCE_TABLES_SQL = "\nUNION ALL\n".join(
 FROM {t}""" for t, keys in TABLE_KEYS.items())
 
 
+ORPHAN_SHARE_SETTING = "riskframe.orphan.max.share"
+
 # (child table, key column, parent table(s)) of the referential checks.
 CHILD_RELATIONS = [
     ("bureau", "SK_ID_CURR", ("application_train", "application_test")),
@@ -304,10 +309,14 @@ def orphan_keys(spark: SparkSession, data_dir: str, max_orphan_share: float | No
                 quarantine_dir: str | None = None) -> DataFrame:
     """Child keys and rows without a parent row, per child relation.
 
-    With ``max_orphan_share`` set, a relation whose orphan rows exceed that
-    share of its rows has its orphan rows written to ``quarantine_dir`` or,
-    without one, fails the run.
+    With ``max_orphan_share`` set (default: the ``riskframe.orphan.max.share``
+    setting), a relation whose orphan rows exceed that share of its rows has
+    its orphan rows written to ``quarantine_dir`` or, without one, fails the
+    run.
     """
+    quarantine_dir = quarantine_dir or configured_quarantine(spark)
+    if max_orphan_share is None and spark.conf.get(ORPHAN_SHARE_SETTING, None):
+        max_orphan_share = float(spark.conf.get(ORPHAN_SHARE_SETTING))
     out = None
     for child_name, key, parents in CHILD_RELATIONS:
         child = read_table(spark, data_dir, child_name)

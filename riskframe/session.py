@@ -6,7 +6,6 @@ fills settings that are unset, so a cluster configuration always wins.
 
 from __future__ import annotations
 
-import os
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -59,7 +58,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir() or current
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A new, unique path under the checkpoint folder for a written table."""
-    base = checkpoint_dir(spark)
-    return os.path.join(base, f"{name}-{os.urandom(6).hex()}")
+QUARANTINE_SETTING = "riskframe.quarantine.dir"
+
+
+def quarantine_dir(spark: SparkSession) -> str | None:
+    """Folder for rows set aside by validation jobs (setting ``riskframe.quarantine.dir``), or None."""
+    return spark.conf.get(QUARANTINE_SETTING, None) or None
