@@ -55,21 +55,34 @@ class BinaryCodes:
             raise EncodingError(f"values not seen at fit time in {', '.join(bad)}")
 
 
+def _value_summary(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+    """Per text column: distinct non-null count, whether a NULL occurs, smallest and largest value.
+
+    One grouping over unpivoted (column, value) pairs, then one per column.
+    """
+    cols = list(columns)
+    long = df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot([], cols, "column_name", "value")
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+    per_col = per_value.groupBy("column_name").agg(
+        F.count("value").alias("n"), F.max(F.col("value").isNull()).alias("has_null"),
+        F.min("value").alias("lo"), F.max("value").alias("hi")).collect()
+    found = {r["column_name"]: r.asDict() for r in per_col}
+    return {c: found.get(c, {"n": 0, "has_null": False, "lo": None, "hi": None}) for c in cols}
+
+
 def fit_binary_codes(train: DataFrame, columns: Sequence[str]) -> BinaryCodes:
     """Learn 0/1 codes: the distinct non-null values sorted by exact text.
 
     Fails when a column has more than two distinct values.
     """
     cols = list(columns)
-    row = train.agg(*[F.count_distinct(c).alias(f"n{i}") for i, c in enumerate(cols)],
-                    *[F.min(c).alias(f"lo{i}") for i, c in enumerate(cols)],
-                    *[F.max(c).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    summary = _value_summary(train, cols) if cols else {}
     codes = {}
-    for i, c in enumerate(cols):
-        n = row[f"n{i}"]
+    for c in cols:
+        n = summary[c]["n"]
         if n > 2:
             raise EncodingError(f"{c} has {n} values, more than two")
-        codes[c] = tuple(sorted({v for v in (row[f"lo{i}"], row[f"hi{i}"]) if v is not None},
+        codes[c] = tuple(sorted({v for v in (summary[c]["lo"], summary[c]["hi"]) if v is not None},
                                 key=lambda s: s.encode("utf-8")))
     return BinaryCodes(codes)
 
@@ -83,11 +96,10 @@ def split_text_columns(train: DataFrame, exclude: Sequence[str] = ()) -> tuple[l
     cols = string_columns(train, exclude=list(exclude))
     if not cols:
         return [], []
-    row = train.agg(*[F.count_distinct(c).alias(f"n{i}") for i, c in enumerate(cols)],
-                    *[F.count_if(F.col(c).isNull()).alias(f"z{i}") for i, c in enumerate(cols)]).first()
+    summary = _value_summary(train, cols)
     binary, multi = [], []
-    for i, c in enumerate(cols):
-        size = row[f"n{i}"] + (1 if row[f"z{i}"] else 0)
+    for c in cols:
+        size = summary[c]["n"] + (1 if summary[c]["has_null"] else 0)
         (binary if size <= 2 else multi).append(c)
     return binary, multi
 
