@@ -158,25 +158,31 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, group_cols: Se
                       "q25", "q50", "q75", "max")
 
 
-def approx_distinct(df: DataFrame, rsd: float = 0.01, exact_below: int = 1000) -> DataFrame:
+def approx_distinct(df: DataFrame, rsd: float = 0.015, exact_below: int = 1000) -> DataFrame:
     """column_name, approx_distinct, n_nonnull for every column.
 
     One pass of HyperLogLog++ sketches; columns whose estimate is small are
-    then counted exactly in a second pass over those columns only, so small
-    cardinalities are exact and large ones are within ``rsd``.
+    then counted exactly in a second pass over those columns only (one
+    grouping of their unpivoted values), so small cardinalities are exact and
+    large ones have relative standard error ``rsd`` (0.015 keeps a 5 % error
+    bound beyond three standard errors).
     """
     cols = df.columns
     wide = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"a_{i}") for i, c in enumerate(cols)],
                   *[F.count(c).alias(f"n_{i}") for i, c in enumerate(cols)]).first()
     margin = int(exact_below * (1 + 6 * rsd)) + 1
-    small = [i for i, _ in enumerate(cols) if wide[f"a_{i}"] <= margin]
+    small = [c for i, c in enumerate(cols) if wide[f"a_{i}"] <= margin]
     exact = {}
     if small:
-        row = df.agg(*[F.count_distinct(cols[i]).alias(f"e_{i}") for i in small]).first()
-        exact = {i: row[f"e_{i}"] for i in small}
+        long = (df.select(*[F.col(c).cast("string").alias(c) for c in small])
+                .unpivot([], small, "column_name", "value").where(F.col("value").isNotNull()))
+        per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n"))
+        exact = {r["column_name"]: r["n"] for r in
+                 per_value.groupBy("column_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     rows = []
     for i, c in enumerate(cols):
-        est = exact[i] if i in exact and exact[i] < exact_below else wide[f"a_{i}"]
+        e = exact.get(c, 0 if c in small else None)
+        est = e if e is not None and e < exact_below else wide[f"a_{i}"]
         rows.append((c, int(est), int(wide[f"n_{i}"])))
     return df.sparkSession.createDataFrame(rows, "column_name string, approx_distinct long, n_nonnull long")
 
