@@ -367,9 +367,10 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
         expanded = expanded.join(wide, [KEY, "held_out", "k"], "left").withColumns(
             {t: F.coalesce(F.col(t), F.col(f"_f_{t}")) for t in targets}).drop(*[f"_f_{t}" for t in targets])
     group = (F.col("held_out") * 10000 + F.col("k") * 2 + (F.col("fold") == F.col("held_out")).cast("int"))
+    means, devs = regression.standardization(table, features)
     grouped = expanded.withColumn("_grp", group).cache()
     try:
-        std, _, devs = regression.standardize(grouped, features)
+        std = regression.apply_standardization(grouped, features, means, devs)
         stats = regression.fold_statistics(std, features, TARGET, "_grp")
         params = {}
         for f in folds_needed:
