@@ -208,3 +208,41 @@ def test_one_hot_width_matches_vocabulary(spark, small_dir):
     long = model.one_hot_encoding(spark, small_dir)
     features = {r["feature"] for r in long.select("feature").distinct().collect()}
     assert features <= set(enc.columns)
+
+
+def _knn_fill(x_rows, x_donors, key_rows, key_donors, k):
+    m = x_rows.shape[1]
+    out = x_rows.copy()
+    col_means = np.nanmean(x_donors, axis=0)
+    for i in range(len(x_rows)):
+        for c in np.flatnonzero(np.isnan(x_rows[i])):
+            cand = []
+            for j in range(len(x_donors)):
+                if np.isnan(x_donors[j, c]):
+                    continue
+                both = ~np.isnan(x_rows[i]) & ~np.isnan(x_donors[j])
+                if both.sum() == 0:
+                    continue
+                d = math.sqrt(m / both.sum() * float(np.sum((x_rows[i, both] - x_donors[j, both]) ** 2)))
+                cand.append((d, key_donors[j], x_donors[j, c]))
+            cand.sort(key=lambda t: (t[0], t[1]))
+            out[i, c] = np.mean([v for _, _, v in cand[:k]]) if cand else col_means[c]
+    return out
+
+
+def test_knn_imputer_cv_matches_brute_force(spark, small_dir):
+    table, feats = model.model_table(spark, small_dir)
+    pdf = table.toPandas().sort_values("SK_ID_CURR")
+    x = pdf[feats].to_numpy(dtype=float, na_value=np.nan)
+    y = pdf["TARGET"].to_numpy(dtype=float)
+    keys = pdf["SK_ID_CURR"].to_numpy()
+    fold = pdf["fold"].to_numpy()
+    got = {r["fold"]: r["mse"] for r in model.knn_imputer_cv(spark, small_dir).collect()}
+    for f in range(1, 6):
+        tr, te = fold != f, fold == f
+        keep = ~np.all(np.isnan(x[tr]), axis=0)
+        xtr, xte = x[tr][:, keep], x[te][:, keep]
+        a = _knn_fill(xtr, xtr, keys[tr], keys[tr], 5)
+        b = _knn_fill(xte, xtr, keys[te], keys[tr], 5)
+        want = float(np.mean((y[te] - _centred_ols(a, y[tr])(b)) ** 2))
+        assert got[f] == pytest.approx(want, rel=1e-6)
