@@ -68,17 +68,16 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
 def list_tables(spark: SparkSession, folder: str, suffix: str = ".csv",
                 exclude: Iterable[str] = ()) -> list[str]:
-    """Names of the files in ``folder`` ending in ``suffix`` (Hadoop file system)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    """Names of the files directly in ``folder`` ending in ``suffix``.
+
+    The listing is a file-source scan of paths only (the file contents are
+    pruned), so it works on any file system Spark can read.
+    """
+    listing = (spark.read.format("binaryFile").option("pathGlobFilter", f"*{suffix}")
+               .option("recursiveFileLookup", "false").load(folder).select("path"))
     skip = set(exclude)
-    names = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.endswith(suffix) and name not in skip:
-            names.append(name)
-    return sorted(names)
+    names = {r["path"].rstrip("/").rsplit("/", 1)[-1] for r in listing.collect()}
+    return sorted(n for n in names if n.endswith(suffix) and n not in skip)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> str:

@@ -280,3 +280,22 @@ def test_type_helpers(spark):
     conv = convert_types(df, {"c": "int", "d": "double"}).collect()
     assert [r["c"] for r in conv] == [3, None] and [r["d"] for r in conv] == [None, None]
     assert [r[0] for r in df.select(percent_label("b")).collect()] == ["2.50%", None]
+
+
+def test_csv_round_trip_and_listing(spark, tmp_path):
+    from riskframe.sources import list_tables, read_csv_table, write_csv
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # small made-up exports: a header row, a blank cell, a latin-1 dictionary with a leading index column
+    (folder / "one.csv").write_text("id,s,x\n1,a,2.5\n2,,\n")
+    (folder / "two.csv").write_text("id,s,x\n3,b,1.0\n")
+    (folder / "dictionary.csv").write_bytes(",Table,Row\n0,one.csv,caf\xe9\n".encode("latin-1"))
+    (folder / "notes.txt").write_text("not a table")
+    assert list_tables(spark, str(folder), ".csv", exclude=["two.csv"]) == ["dictionary.csv", "one.csv"]
+    one = read_csv_table(spark, str(folder / "one.csv"))
+    assert sorted(tuple(r) for r in one.collect()) == [(1, "a", 2.5), (2, None, None)]
+    dictionary = read_csv_table(spark, str(folder / "dictionary.csv"), encoding="ISO-8859-1", drop_index=True)
+    assert dictionary.columns == ["Table", "Row"] and dictionary.first()["Row"] == "caf\u00e9"
+    out = str(tmp_path / "written")
+    write_csv(one, out)
+    assert sorted(tuple(r) for r in read_csv_table(spark, out).collect()) == [(1, "a", 2.5), (2, None, None)]
