@@ -337,43 +337,83 @@ def knn_impute(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> D
     return feat.fill_values(filled.select(KEY, *KNN_SCORES), feat.fit_means(rows, KNN_SCORES))
 
 
+FILLS_TYPE = "array<struct<f:int,t:string,v:array<double>>>"
+
+
+def _knn_expander(features: list[str], targets: list[str], ks: list[int], train_folds: dict[int, list[int]],
+                  means: np.ndarray, devs: np.ndarray):
+    """Builds, inside a task, the imputed copy of each row for every (held-out fold, k).
+
+    The batch carries each row's fills as a list of (fold, column, values per
+    k); a copy takes the row, standardised, with its gaps replaced by the
+    fills of that fold and k. Group id = fold * 10000 + k * 2 + (row is held out).
+    """
+    tidx = np.array([features.index(t) for t in targets], dtype=int)
+    tpos = {t: i for i, t in enumerate(targets)}
+    folds_needed = sorted(train_folds)
+
+    def expand(pdf, held_out_only: bool):
+        x = (pdf[features].to_numpy(dtype=float, na_value=np.nan) - means) / devs
+        y = pdf[TARGET].to_numpy(dtype=float)
+        fold = pdf["fold"].to_numpy()
+        fills = {f: np.full((len(pdf), len(targets), len(ks)), np.nan) for f in folds_needed}
+        for i, entries in enumerate(pdf["_fills"]):
+            if entries is None:
+                continue
+            for e in entries:
+                if e["f"] in fills:
+                    fills[e["f"]][i, tpos[e["t"]], :] = [np.nan if v is None else v for v in e["v"]]
+        for f in folds_needed:
+            test = fold == f
+            train = np.isin(fold, train_folds[f]) & ~test
+            for ki, kk in enumerate(ks):
+                parts = ((1, test),) if held_out_only else ((0, train), (1, test))
+                if not any(sel.any() for _, sel in parts):
+                    continue
+                filled = x.copy()
+                if tidx.size:
+                    vals = (fills[f][:, :, ki] - means[tidx]) / devs[tidx]
+                    sub = filled[:, tidx]
+                    gap = np.isnan(sub) & ~np.isnan(vals)
+                    sub[gap] = vals[gap]
+                    filled[:, tidx] = sub
+                for is_test, sel in parts:
+                    if sel.any():
+                        yield f * 10000 + kk * 2 + is_test, filled[sel], y[sel]
+
+    return expand
+
+
 def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], ks: list[int],
                    train_folds: dict[int, list[int]]) -> dict[tuple[int, int], float]:
     """{(held-out fold, k): mse} of OLS after k-nearest-neighbour imputation from the training folds.
 
-    Rows are replicated once per (held-out fold, k), filled with the donors
-    of that fold, and reduced to per-group sufficient statistics in one
-    pass; gaps without a donor get the training-fold mean.
+    The k nearest donors are found once for the largest k; each row then gets
+    its fills for every (held-out fold, k) packed next to it (one row per
+    client, bounded by folds x columns x ks values), and the imputed copies
+    are formed inside the tasks while the per-group sufficient statistics and
+    the held-out errors are summed, so no copy of a row goes through a
+    shuffle. Gaps without a donor get the training-fold mean.
     """
-    gaps = [r for r in table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).collect()][0]
+    gaps = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
     targets = [c for c in features if gaps[c] > 0]
-    folds_needed = sorted(train_folds)
     if targets:
         cands = knn.knn_candidates(table, KEY, features, targets, max(ks), "fold", train_folds)
         fills = knn.knn_fill_values(cands, ks)
-        long_fills = fills.select("qkey", "held_out", "target", F.explode(F.array(
-            *[F.struct(F.lit(kk).alias("k"), F.col(f"fill_{kk}").alias("v")) for kk in ks])).alias("e"))
-        wide = (long_fills.select("qkey", "held_out", F.col("e.k").alias("k"), "target", F.col("e.v").alias("v"))
-                .groupBy("qkey", "held_out", "k").pivot("target", targets).agg(F.first("v")))
-        wide = wide.select(F.col("qkey").alias(KEY), "held_out", "k", *[F.col(t).alias(f"_f_{t}") for t in targets])
-    combos = F.array(*[F.struct(F.lit(f).alias("held_out"), F.lit(kk).alias("k")) for f in folds_needed for kk in ks])
-    allowed = F.lit(False)
-    for f in folds_needed:
-        allowed = allowed | ((F.col("held_out") == f) & F.col("fold").isin(train_folds[f] + [f]))
-    expanded = (table.select("*", F.explode(combos).alias("_c"))
-                .select("*", F.col("_c.held_out").alias("held_out"), F.col("_c.k").alias("k")).drop("_c")
-                .where(allowed))
-    if targets:
-        expanded = expanded.join(wide, [KEY, "held_out", "k"], "left").withColumns(
-            {t: F.coalesce(F.col(t), F.col(f"_f_{t}")) for t in targets}).drop(*[f"_f_{t}" for t in targets])
-    group = (F.col("held_out") * 10000 + F.col("k") * 2 + (F.col("fold") == F.col("held_out")).cast("int"))
+        packed = fills.groupBy(F.col("qkey").alias(KEY)).agg(F.collect_list(F.struct(
+            F.col("held_out").alias("f"), F.col("target").alias("t"),
+            F.array(*[F.col(f"fill_{kk}") for kk in ks]).alias("v"))).alias("_fills"))
+        rows = table.join(packed, KEY, "left")
+    else:
+        rows = table.withColumn("_fills", F.lit(None).cast(FILLS_TYPE))
+    rows = rows.select(KEY, "fold", TARGET, *[F.col(c).cast("double").alias(c) for c in features], "_fills")
     means, devs = regression.standardization(table, features)
-    grouped = expanded.withColumn("_grp", group).cache()
+    expand = _knn_expander(features, targets, ks, train_folds, means, devs)
+    rows = rows.cache()
     try:
-        std = regression.apply_standardization(grouped, features, means, devs)
-        stats = regression.fold_statistics(std, features, TARGET, "_grp")
+        stats = regression.expanded_statistics(rows, len(features), expand)
         params = {}
-        for f in folds_needed:
+        for f in sorted(train_folds):
             for kk in ks:
                 tr = f * 10000 + kk * 2
                 if tr not in stats:
@@ -382,9 +422,9 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
                 train_stats, fill, active = regression.training_fill(sub, 1, "mean")
                 beta = regression.solve_ols(train_stats.gram(fill), active, devs)
                 params[tr + 1] = (beta, np.where(active, fill[1:-1], 0.0))
-        errs = regression.held_out_errors(std, features, TARGET, "_grp", params).collect()
+        errs = regression.expanded_errors(rows, expand, params).collect()
     finally:
-        grouped.unpersist()
+        rows.unpersist()
     return {(int(r["fold"]) // 10000, (int(r["fold"]) % 10000) // 2): float(r["mse"]) for r in errs}
 
 
