@@ -89,9 +89,6 @@ def chain_keys(bits: str, distance: int) -> F.Column:
     cut, keys = segments(distance), []
     for i, (shift, width) in enumerate(cut):
         first = F.shiftrightunsigned(bits, shift).bitwiseAND(F.lit((1 << width) - 1))
-        if len(cut) == 1:
-            keys.append(F.struct(F.lit(0).alias("chain"), first.alias("value")))
-            continue
         shift2, width2 = cut[(i + 1) % len(cut)]
         second = F.shiftrightunsigned(bits, shift2).bitwiseAND(F.lit((1 << width2) - 1))
         for bit in range(width2):
@@ -154,7 +151,12 @@ def fingerprint_links(distinct: DataFrame, distance: int = MAX_BIT_DISTANCE) ->
     Fingerprints meet by key; a key with more than ``BLOCK_ROWS`` of them is
     cut into blocks, and each pair of blocks is a group of its own.
     """
-    keyed = distinct.select("bits", F.explode(chain_keys("bits", distance)).alias("key")).select("bits", "key.*")
+    if distance < 1:
+        return distinct.select(F.col("bits").alias("a"), F.col("bits").alias("b")).limit(0)
+    # the distinct fingerprints are few bytes in few partitions, their keys are many: spread them first
+    parts = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = distinct.select("bits").repartition(parts, "bits")
+    keyed = spread.select("bits", F.explode(chain_keys("bits", distance)).alias("key")).select("bits", "key.*")
     crowded = (keyed.groupBy("chain", "value").count().where(F.col("count") > BLOCK_ROWS)
                .withColumn("blocks", F.ceil(F.col("count") / BLOCK_ROWS).cast("int")).drop("count"))
     own = F.pmod(F.xxhash64("bits"), F.coalesce("blocks", F.lit(1))).cast("int")

@@ -50,6 +50,12 @@ def _usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
 
+def _ranges(nodes: DataFrame, copies: int) -> int:
+    """Partitions for a sorted table with ``copies`` rows a node: each much longer than a stretch, as its ends cut one."""
+    most = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(most, copies * nodes.count() // (8 * STRETCH)))
+
+
 def _best_pairs(nodes: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> pd.DataFrame:
     """For every vector its nearest ones with a cosine of ``least`` (one number each) or more."""
     cosines = vectors @ vectors.T
@@ -85,8 +91,7 @@ def _along_lines(nodes: DataFrame, seed: int, least: float) -> DataFrame:
     order = ["line", "label", "size", "code", "node"]
     lined = nodes.select("node", "label", "vector").mapInPandas(
         coded, "node long, label long, vector array<double>, line int, size int, code long")
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lined.repartitionByRange(parts, *order).sortWithinPartitions(*order).mapInPandas(compared, PAIRS)
+    return lined.repartitionByRange(_ranges(nodes, LINES), *order).sortWithinPartitions(*order).mapInPandas(compared, PAIRS)
 
 
 def _lists(pairs: DataFrame) -> DataFrame:
@@ -117,8 +122,7 @@ def _refine(lists: DataFrame, nodes: DataFrame, min_cosine: float, least: float)
                     if len(part) > 1 and (part["least"] < 2).any():
                         yield _best_pairs(part["node"].to_numpy(), _unit(part["vector"]), part["least"].to_numpy())
 
-    parts = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = (members.join(known, "node").repartitionByRange(parts, "middle", "node")
+    found = (members.join(known, "node").repartitionByRange(_ranges(nodes, LIST_LENGTH), "middle", "node")
              .sortWithinPartitions("middle", "node").mapInPandas(compared, PAIRS))
     return found.join(lists.select("node", "other"), ["node", "other"], "left_anti").select("node", "other", "cosine")
 
