@@ -202,7 +202,8 @@ def _placed(ranked: DataFrame, matches: DataFrame, ranks: list[DataFrame], size:
 def pack_texts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
     """Places of all pieces of ``docs`` (doc_id, text) in sequences of ``SEQUENCE_TOKENS``."""
     checkpoint_dir(docs.sparkSession)
-    return pack(token_pieces(docs, vocabulary))
+    # ranking reads the pieces twice, encoding is the costly part
+    return pack(token_pieces(docs, vocabulary).checkpoint())
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
