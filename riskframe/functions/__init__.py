@@ -11,7 +11,7 @@ from riskframe.functions.exprs import (
     string_columns,
     type_class,
 )
-from riskframe.functions.special import chi2_upper_tail, f_upper_tail
+from riskframe.functions.tails import chi2_upper_tail, f_upper_tail
 
 __all__ = [
     "age_years",

@@ -8,8 +8,10 @@ plan and the filters reach the Parquet scan.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,28 +132,46 @@ def newest_versions(df: DataFrame, key: str, columns: Sequence[str], count_name:
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in rest], count_name)
 
 
-def upsert_newest_versions(spark: SparkSession, incoming: DataFrame, target: str, batch_id: str,
-                           key: str, columns: Sequence[str], count_name: str = "version_count") -> DataFrame:
-    """Merge a batch of submissions into the table at ``target`` and return the merged view.
-
-    The table is stored as one partition per batch holding that batch's
-    newest row and submission count per key. Writing a batch replaces only
-    its own partition, so rerunning a batch after a stop never counts it
-    twice; the merged view reduces all partitions again (newest row wins,
-    counts add up).
-    """
-    reduced = newest_versions(incoming, key, columns, count_name).withColumn("batch_id", F.lit(batch_id))
-    (reduced.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("batch_id").parquet(target))
-    return merged_newest_versions(spark, target, key, columns, count_name)
+def upsert_newest_versions(spark: SparkSession, incoming: DataFrame, target: str, key: str, columns: Sequence[str],
+                           count_name: str = "version_count") -> DataFrame:
+    """Merge submissions into the table at ``target`` and return the merged table.
 
+    Per key, only rows with a larger ``last_modified_t`` than the stored row
+    count: the newest of them replaces it, and their number is added. Loading
+    rows again, or older ones, changes nothing.
 
-def merged_newest_versions(spark: SparkSession, target: str, key: str, columns: Sequence[str],
-                           count_name: str = "version_count") -> DataFrame:
-    """The merged view of an upsert table written by ``upsert_newest_versions``."""
-    stored = spark.read.parquet(target)
-    rest = [c for c in columns if c != key]
-    order = F.struct((-F.col("last_modified_t")).alias("_o1"), (-F.col("created_t")).alias("_o2"),
-                     F.col("url").alias("_o3"), *[F.col(c).alias(c) for c in rest])
-    best = stored.groupBy(key).agg(F.min(order).alias("_b"), F.sum(count_name).cast("long").alias(count_name))
-    return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in rest], count_name)
+    Every load writes a whole new snapshot, then a one-row note that names it.
+    Readers follow the last note, so a load that stops leaves the table as it
+    was and can be repeated. One load at a time may write to a target.
+    """
+    stored, number = _last_snapshot(spark, target)
+    rows = incoming.where(F.col(key).isNotNull()).withColumn(key, F.trim(F.col(key)))
+    if stored is not None:
+        known = stored.select(F.col(key).alias("_key"), F.col("last_modified_t").alias("_stored_t"))
+        rows = (rows.join(known, rows[key] == known["_key"], "left")
+                .where(F.col("_stored_t").isNull() | (F.col("last_modified_t") > F.col("_stored_t"))))
+    merged = newest_versions(rows, key, columns, count_name)
+    if stored is not None:
+        old = stored.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in stored.columns]).alias("_old"))
+        both = merged.join(old, merged[key] == old["_key"], "full")
+        rest = [F.when(F.col(key).isNotNull(), F.col(c)).otherwise(F.col(f"_old.{c}")).alias(c)
+                for c in merged.columns if c != count_name]
+        count = F.coalesce(F.col(count_name), F.lit(0)) + F.coalesce(F.col(f"_old.{count_name}"), F.lit(0))
+        merged = both.select(*rest, count.alias(count_name))
+    name = f"snapshot-{number + 1}-{uuid.uuid4().hex}"
+    merged.write.parquet(f"{target.rstrip('/')}/{name}")
+    note = spark.createDataFrame([(number + 1, name)], "number long, name string")
+    note.coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/notes")
+    return spark.read.parquet(f"{target.rstrip('/')}/{name}")
+
+
+def _last_snapshot(spark: SparkSession, target: str) -> tuple[DataFrame | None, int]:
+    """The table that the last note at ``target`` names, and its number; None and 0 before the first load."""
+    try:
+        notes = spark.read.schema("number long, name string").parquet(f"{target.rstrip('/')}/notes")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None, 0
+    last = notes.orderBy(F.desc("number")).first()
+    return (spark.read.parquet(f"{target.rstrip('/')}/{last['name']}"), last["number"]) if last else (None, 0)

@@ -16,16 +16,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskframe.functions.exprs import string_columns
 from riskframe.operators.ranking import exact_quantiles_wide
 
-# Largest category vocabulary per column that the one-hot encoder accepts;
-# a text column with more distinct values is an identifier, not a category.
-MAX_CATEGORIES = 10_000
-
 
 class EncodingError(ValueError):
-    """A category value was not seen at fit time, or a column has too many."""
+    """A category value was not seen at fit time, or a two-valued column has more."""
 
 
 @dataclass(frozen=True)
@@ -55,7 +50,7 @@ class BinaryCodes:
             raise EncodingError(f"values not seen at fit time in {', '.join(bad)}")
 
 
-def _value_summary(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
+def value_summary(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     """Per text column: distinct non-null count, whether a NULL occurs, smallest and largest value.
 
     One grouping over unpivoted (column, value) pairs, then one per column.
@@ -70,13 +65,14 @@ def _value_summary(df: DataFrame, columns: Sequence[str]) -> dict[str, dict]:
     return {c: found.get(c, {"n": 0, "has_null": False, "lo": None, "hi": None}) for c in cols}
 
 
-def fit_binary_codes(train: DataFrame, columns: Sequence[str]) -> BinaryCodes:
+def fit_binary_codes(train: DataFrame, columns: Sequence[str], summary: dict[str, dict] | None = None) -> BinaryCodes:
     """Learn 0/1 codes: the distinct non-null values sorted by exact text.
 
-    Fails when a column has more than two distinct values.
+    Fails when a column has more than two distinct values. ``summary`` is the
+    result of ``value_summary`` where it is at hand.
     """
     cols = list(columns)
-    summary = _value_summary(train, cols) if cols else {}
+    summary = summary or (value_summary(train, cols) if cols else {})
     codes = {}
     for c in cols:
         n = summary[c]["n"]
@@ -87,18 +83,14 @@ def fit_binary_codes(train: DataFrame, columns: Sequence[str]) -> BinaryCodes:
     return BinaryCodes(codes)
 
 
-def split_text_columns(train: DataFrame, exclude: Sequence[str] = ()) -> tuple[list[str], list[str]]:
-    """(two-code columns, one-hot columns) of the text columns of ``train``.
+def split_text_columns(summary: dict[str, dict]) -> tuple[list[str], list[str]]:
+    """(two-code columns, one-hot columns) of summarised text columns.
 
     A column is two-code when its distinct non-null values plus one for
     NULL (when present) are at most two.
     """
-    cols = string_columns(train, exclude=list(exclude))
-    if not cols:
-        return [], []
-    summary = _value_summary(train, cols)
     binary, multi = [], []
-    for c in cols:
+    for c in summary:
         size = summary[c]["n"] + (1 if summary[c]["has_null"] else 0)
         (binary if size <= 2 else multi).append(c)
     return binary, multi
@@ -106,57 +98,88 @@ def split_text_columns(train: DataFrame, exclude: Sequence[str] = ()) -> tuple[l
 
 @dataclass(frozen=True)
 class OneHotVocabulary:
-    """Kept (column, value) pairs in column order, values in byte order."""
+    """Kept (column, value) pairs in column order, values in byte order.
+
+    ``taken`` names columns that the indicators must not replace.
+    """
 
     pairs: tuple[tuple[str, str], ...]
+    taken: tuple[str, ...] = ()
 
     @property
     def features(self) -> list[str]:
-        return [f"{c}_{v}" for c, v in self.pairs]
+        """One column name per pair: column_value, with an ending where Spark could not tell two names apart.
+
+        Spark ignores case in column names, and reads dots and backticks in them.
+        """
+        used, names = {c.lower() for c in self.taken}, []
+        for column, value in self.pairs:
+            plain = f"{column}_{value}".replace(".", "_").replace("`", "_")
+            name, n = plain, 1
+            while name.lower() in used:
+                n += 1
+                name = f"{plain}_{n}"
+            used.add(name.lower())
+            names.append(name)
+        return names
 
     def indicator(self, column: str, value: str) -> Column:
         return F.coalesce((F.col(column) == F.lit(value)).cast("int"), F.lit(0))
 
     def transform_wide(self, df: DataFrame, drop_source: bool = True) -> DataFrame:
-        """One 0/1 column per kept pair, named column_value."""
-        out = df.withColumns({f"{c}_{v}": self.indicator(c, v) for c, v in self.pairs})
+        """One 0/1 column per kept pair, named by ``features``."""
+        out = df.withColumns({name: self.indicator(c, v)
+                              for name, (c, v) in zip(self.features, self.pairs, strict=True)})
         if drop_source:
             out = out.drop(*sorted({c for c, _ in self.pairs}))
         return out
 
-    def transform_long(self, df: DataFrame, key: str) -> DataFrame:
-        """(key, feature, indicator): one row per input row and kept pair."""
-        items = F.array(*[F.struct(F.lit(f"{c}_{v}").alias("feature"), self.indicator(c, v).alias("indicator"))
-                          for c, v in self.pairs])
-        return df.select(key, F.explode(items).alias("e")).select(key, "e.feature", "e.indicator")
 
+def one_hot_long(df: DataFrame, key: str, kept: DataFrame) -> DataFrame:
+    """(key, feature, indicator): one row per row of ``df`` and kept (column_name, value) pair.
 
-def fit_one_hot(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> OneHotVocabulary:
-    """Values of each column that occur (non-null) in both ``train`` and ``test``.
+    ``feature`` is the exact text column_value; NULL gives 0 for all values.
+    The vocabulary stays a table, so it may have any size.
+    """
+    cols = [r["column_name"] for r in kept.select("column_name").distinct().collect()]
+    if not cols:
+        return df.select(key, F.lit("").alias("feature"), F.lit(0).alias("indicator")).limit(0)
+    rows = df.select(key, *[F.col(c).cast("string").alias(c) for c in cols]).unpivot([key], cols, "column_name", "own")
+    return rows.join(kept, "column_name").select(
+        key, F.concat_ws("_", "column_name", "value").alias("feature"),
+        F.coalesce((F.col("own") == F.col("value")).cast("int"), F.lit(0)).alias("indicator"))
 
-    Distinct (column, value) pairs of each side come from one grouping; the
-    intersection is a semi join, and only the kept vocabulary reaches the
-    driver.
+
+def shared_values(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value): non-null values of each column that occur in both ``train`` and ``test``.
+
+    Distinct pairs of each side come from one grouping; the intersection is a
+    semi join.
     """
     cols = list(columns)
     if not cols:
-        return OneHotVocabulary(())
+        return train.sparkSession.createDataFrame([], "column_name string, value string")
 
     def pairs(df: DataFrame) -> DataFrame:
         return (df.select(*[F.col(c).cast("string").alias(c) for c in cols])
                 .unpivot([], cols, "column_name", "value").where(F.col("value").isNotNull())
                 .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("_n")).drop("_n"))
 
-    kept = pairs(train).join(pairs(test), ["column_name", "value"], "left_semi")
-    sizes = kept.groupBy("column_name").count().where(F.col("count") > MAX_CATEGORIES).collect()
-    if sizes:
-        raise EncodingError(f"too many categories in {', '.join(r['column_name'] for r in sizes)}")
-    found = kept.collect()
+    return pairs(train).join(pairs(test), ["column_name", "value"], "left_semi")
+
+
+def fit_one_hot(train: DataFrame, test: DataFrame, columns: Sequence[str]) -> OneHotVocabulary:
+    """Vocabulary of the values that both tables share, for one column per value.
+
+    It is read on the driver, as the names of the columns to add are needed there.
+    """
+    cols = list(columns)
+    found = shared_values(train, test, cols).collect()
     by_col: dict[str, list[str]] = {c: [] for c in cols}
     for r in found:
         by_col[r["column_name"]].append(r["value"])
     ordered = [(c, v) for c in cols for v in sorted(by_col[c], key=lambda s: s.encode("utf-8"))]
-    return OneHotVocabulary(tuple(ordered))
+    return OneHotVocabulary(tuple(ordered), tuple(train.columns))
 
 
 def fit_means(train: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:

@@ -11,35 +11,29 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskframe.operators.profile import distinct_row_count
+
 
 class DataCheckError(RuntimeError):
     """A validation failed and no quarantine location was given."""
 
 
-def semi_split(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """Rows of ``df`` whose key occurs in ``keys`` (left semi join)."""
-    return df.join(keys.select(key), key, "left_semi")
-
+def orphan_summary(child: DataFrame, parent_keys: DataFrame, key: str, child_name: str) -> DataFrame:
+    """One row: child_table, key_column, child_keys, orphan_keys, orphan_rows, null_key_rows.
 
-def membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add a boolean ``flag``: the row's key occurs in ``keys``."""
-    marks = keys.select(key).where(F.col(key).isNotNull()).distinct().withColumn(flag, F.lit(True))
-    return df.join(marks, key, "left").withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+    The child is read once and reduced to its keys before they are looked up.
+    """
+    per_key = child.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_rows"))
+    parents = parent_keys.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
+    missing = F.col("_k").isNotNull() & F.col("_known").isNull()
 
+    def rows_where(condition: Column) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
 
-def orphan_summary(child: DataFrame, parent_keys: DataFrame, key: str, child_name: str) -> DataFrame:
-    """One row: child_table, key_column, child_keys, orphan_keys, orphan_rows, null_key_rows."""
-    per_key = child.groupBy(F.col(key).alias("_k")).agg(F.count(F.lit(1)).alias("_rows"))
-    parents = parent_keys.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull())
-    nonnull = per_key.where(F.col("_k").isNotNull())
-    orphans = nonnull.join(parents, "_k", "left_anti")
-    child_keys = nonnull.agg(F.count(F.lit(1))).scalar()
-    null_rows = per_key.where(F.col("_k").isNull()).agg(F.sum("_rows")).scalar()
-    return orphans.agg(F.count(F.lit(1)).alias("orphan_keys"),
-                       F.coalesce(F.sum("_rows"), F.lit(0)).alias("orphan_rows")).select(
-        F.lit(child_name).alias("child_table"), F.lit(key).alias("key_column"),
-        child_keys.cast("long").alias("child_keys"), F.col("orphan_keys").cast("long"),
-        F.col("orphan_rows").cast("long"), F.coalesce(null_rows, F.lit(0)).cast("long").alias("null_key_rows"))
+    return per_key.join(parents, "_k", "left").agg(
+        F.count("_k").alias("child_keys"), F.count_if(missing).alias("orphan_keys"),
+        rows_where(missing).alias("orphan_rows"), rows_where(F.col("_k").isNull()).alias("null_key_rows")).select(
+        F.lit(child_name).alias("child_table"), F.lit(key).alias("key_column"), "*")
 
 
 def orphan_rows(child: DataFrame, parent_keys: DataFrame, key: str) -> DataFrame:
@@ -59,7 +53,7 @@ def key_report(df: DataFrame, table_name: str, key_cols: Sequence[str], label: C
         F.coalesce(F.sum("_c"), F.lit(0)).alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_null"), F.col("_c"))), F.lit(0)).alias("null_key_rows"),
         F.coalesce(F.sum(F.when(~F.col("_null") & (F.col("_c") > 1), F.col("_c"))), F.lit(0)).alias("dup_key_rows"))
-    distinct_rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_c")).agg(F.count(F.lit(1))).scalar()
+    distinct_rows = distinct_row_count(df).scalar()
     bad = (df.agg(F.count_if(label)).scalar() if label is not None else F.lit(0))
     return key_stats.select(
         F.lit(table_name).alias("table_name"), F.col("rows").cast("long"),

@@ -30,19 +30,27 @@ def type_census(df: DataFrame) -> dict[str, int]:
     return counts
 
 
-def duplicate_stats(df: DataFrame) -> DataFrame:
-    """One row: rows, distinct_rows, null_cells.
+def distinct_row_count(df: DataFrame) -> DataFrame:
+    """One row: distinct_rows, with NULL equal to NULL.
 
-    Rows are grouped on every column (NULL equal to NULL), so the distinct
-    count and the null-cell count come from the same partial aggregation.
+    Rows are counted by a hash of their values first. Only rows whose hash
+    repeats are compared in full, so a table without repeated rows sends no
+    more than its hashes through the shuffle. The hash includes which values
+    are NULL, as those are skipped otherwise.
     """
-    cols = df.columns
-    nulls_in_row = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
-    grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c")).withColumn("_nulls", nulls_in_row)
-    return grouped.agg(
-        F.coalesce(F.sum("_c"), F.lit(0)).cast("long").alias("rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_rows"),
-        F.coalesce(F.sum(F.col("_c") * F.col("_nulls")), F.lit(0)).cast("long").alias("null_cells"))
+    cols = [F.col(f"`{c}`") for c in df.columns]
+    hashed = df.withColumn("_h", F.xxhash64(*cols, *[c.isNull() for c in cols]))
+    counts = hashed.groupBy("_h").agg(F.count("*").alias("_c"))
+    repeated = hashed.join(counts.where("_c > 1").select("_h"), "_h", "left_semi").groupBy(*cols).agg(F.count("*"))
+    parts = counts.agg(F.count_if(F.col("_c") == 1).alias("_d")).unionByName(repeated.agg(F.count("*").alias("_d")))
+    return parts.agg(F.sum("_d").alias("distinct_rows"))
+
+
+def duplicate_stats(df: DataFrame) -> DataFrame:
+    """One row: rows, distinct_rows, null_cells."""
+    nulls_in_row = sum((F.col(f"`{c}`").isNull().cast("long") for c in df.columns), F.lit(0).cast("long"))
+    return df.agg(F.count("*").alias("rows"), F.coalesce(F.sum(nulls_in_row), F.lit(0)).alias("null_cells")).select(
+        "rows", distinct_row_count(df).scalar().alias("distinct_rows"), "null_cells")
 
 
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
@@ -154,6 +162,9 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None, group_cols: Se
         F.max(F.when(F.col("p") == 0.5, F.col("q"))).alias("q50"),
         F.max(F.when(F.col("p") == 0.75, F.col("q"))).alias("q75"))
     out = moments.join(pivot, [*groups, "column_name"], "left")
+    if not groups:
+        names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+        out = names.join(out, "column_name", "left").fillna(0, ["n"])
     return out.select(*groups, "column_name", F.col("n").cast("long").alias("n"), "mean", "std", "min",
                       "q25", "q50", "q75", "max")
 
@@ -208,8 +219,3 @@ def value_counts(df: DataFrame, column: str, share: bool = True) -> DataFrame:
     if share:
         out = out.withColumn("share_pct", percent(F.col("n"), F.sum("n").over(Window.partitionBy())))
     return out
-
-
-def count_where(df: DataFrame, predicate) -> DataFrame:
-    """One row: matching rows and all rows."""
-    return df.agg(F.count_if(predicate).alias("n_match"), F.count(F.lit(1)).alias("rows"))

@@ -12,10 +12,11 @@ spans.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskframe.session import checkpoint_dir
 
@@ -77,42 +78,92 @@ def value_counts_ranked(df: DataFrame, group_cols: Sequence[str], value_col: str
     return ranked.withColumn("avg_rank", F.col("_before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0))
 
 
-def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str,
-                    probs: Sequence[float], weight_col: str | None = None) -> DataFrame:
+# Accuracy of the approximate quantiles that bracket a position, and the margin that covers it.
+_ACCURACY, _MARGIN = 10_000, 0.00025
+# Groups up to this many values are searched as a whole.
+_SMALL_GROUP = 100_000
+# Rows of a lookup table that may be broadcast.
+_MAX_BROADCAST_ROWS = 10_000
+
+
+def values_at(df: DataFrame, group_cols: Sequence[str], value_col: str,
+              wanted: Sequence[tuple[float, Column]]) -> DataFrame:
+    """groups, ``_n``, ``which``, ``value``: non-null values at given places of each group's sorted order.
+
+    Each wanted place is its approximate share of the order (0 to 1) and its
+    exact 0-based position, an expression of the group's size ``_n``.
+    ``which`` is its place in ``wanted``.
+
+    Nothing is sorted but the values near each position: approximate
+    quantiles bracket it, the rows below are counted, and only the distinct
+    values inside the bracket are put in order. Two scans, and no shuffle of
+    the rows.
+    """
+    groups = list(group_cols)
+    rows = df.select(*groups, F.col(value_col).alias("_v")).where(F.col("_v").isNotNull())
+    ends = [min(1.0, max(0.0, share + side)) for share, _ in wanted for side in (-_MARGIN, _MARGIN)]
+    sizes = rows.groupBy(*groups).agg(F.count("*").alias("_n"),
+                                      F.percentile_approx("_v", ends, _ACCURACY).alias("_ends"))
+    large = F.col("_n") > _SMALL_GROUP
+    # the approximation works in doubles, which round large integers: step outwards by what they lose
+    whole = isinstance(rows.schema["_v"].dataType, T.LongType)
+
+    def end(i: int, widen: Callable[[Column, Column], Column]) -> Column:
+        value = F.col("_ends")[i]
+        return F.when(large, widen(value, F.shiftright(F.abs(value), 50) + F.lit(1)) if whole else value)
+
+    places = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("which"), position.cast("long").alias("_at"),
+                 end(2 * i, F.try_subtract).alias("_low"), end(2 * i + 1, F.try_add).alias("_high"))
+        for i, (_, position) in enumerate(wanted)]))
+    checkpoint_dir(df.sparkSession)
+    brackets = sizes.select(*[F.col(g).alias(f"_g{i}") for i, g in enumerate(groups)], "_n", places).checkpoint()
+    lookup = F.broadcast(brackets) if brackets.count() <= _MAX_BROADCAST_ROWS else brackets
+    near = F.col("_high").isNull() | (F.col("_v") <= F.col("_high"))
+    for i, g in enumerate(groups):
+        near = near & F.col(g).eqNullSafe(F.col(f"_g{i}"))
+    inside = F.when(F.col("_low").isNull() | (F.col("_v") >= F.col("_low")), F.col("_v"))
+    # what lies below the bracket becomes one NULL entry, which comes first
+    counts = rows.join(lookup, near).groupBy(*groups, "_n", "which", "_at", inside.alias("value")).agg(
+        F.count("*").alias("_rows"))
+    order = Window.partitionBy(*groups, "which").orderBy(F.col("value").asc_nulls_first())
+    up_to = F.sum("_rows").over(order)
+    return (counts.withColumn("_up_to", up_to)
+            .where((F.col("_at") < F.col("_up_to")) & (F.col("_at") >= F.col("_up_to") - F.col("_rows")))
+            .select(*groups, "_n", "which", "value"))
+
+
+def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
     For n non-null values per group, the p-quantile is read at 0-based
     position p*(n-1) of the sorted values. Returns groups, ``p``, ``q``.
-    The values are reduced to distinct values with counts first, and the
-    position of each distinct value comes from ``cumulative_before``; the
-    two order statistics around each position are found by a range join
-    against the target table (groups x probabilities x 2 rows).
     """
     groups = list(group_cols)
+    last = F.col("_n") - F.lit(1)
+    wanted = [(p, F.least(F.floor(F.lit(float(p)) * last) + F.lit(step), last)) for p in probs for step in (0, 1)]
+    found = values_at(df, groups, value_col, wanted)
+    p = F.element_at(F.array(*[F.lit(float(x)) for x in probs]), F.floor(F.col("which") / 2).cast("int") + 1)
+    sides = [F.max(F.when(F.col("which") % 2 == step, F.col("value").cast("double"))).alias(name)
+             for step, name in ((0, "_vlo"), (1, "_vhi"))]
+    picked = found.withColumn("p", p).groupBy(*groups, "p").agg(*sides, F.first("_n").alias("_n"))
+    share = F.col("p") * last - F.floor(F.col("p") * last)
+    return picked.select(*groups, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * share).alias("q"))
+
+
+def weighted_medians(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str) -> DataFrame:
+    """groups, ``q``: exact median of rows that each stand for ``weight_col`` equal ones."""
+    groups = list(group_cols)
     ranked = value_counts_ranked(df, groups, value_col, weight_col)
-    sizes = ranked.groupBy(*groups).agg(F.sum("cnt").alias("_n"))
-    prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    targets = (sizes.select(*groups, "_n", F.explode(prob_array).alias("p"))
-               .withColumn("_posd", F.col("p") * (F.col("_n") - F.lit(1)).cast("double"))
-               .withColumn("_lo", F.floor("_posd").cast("long"))
-               .withColumn("_hi", F.least(F.col("_lo") + F.lit(1), F.col("_n") - F.lit(1)))
-               .withColumn("_frac", F.col("_posd") - F.col("_lo").cast("double")))
-    ends = targets.select(*groups, "p", "_frac",
-                          F.explode(F.array(
-                              F.struct(F.lit(0).alias("which"), F.col("_lo").alias("idx")),
-                              F.struct(F.lit(1).alias("which"), F.col("_hi").alias("idx")))).alias("e"))
-    ends = ends.select(*groups, "p", "_frac", F.col("e.which").alias("which"), F.col("e.idx").alias("idx"))
-    # The target table holds two rows per group and probability: broadcast it.
-    cond = [ranked[g].eqNullSafe(F.col(f"t_{g}")) for g in groups]
-    t = ends.select(*[F.col(g).alias(f"t_{g}") for g in groups], "p", "_frac", "which", "idx")
-    cond += [ranked["_before"] <= t["idx"], t["idx"] < ranked["_before"] + ranked["cnt"]]
-    hit = ranked.join(F.broadcast(t), cond, "inner")
-    picked = hit.groupBy(*[F.col(f"t_{g}").alias(g) for g in groups], "p").agg(
-        F.max("_frac").alias("_frac"),
-        F.max(F.when(F.col("which") == 0, F.col(value_col).cast("double"))).alias("_vlo"),
-        F.max(F.when(F.col("which") == 1, F.col(value_col).cast("double"))).alias("_vhi"))
-    q = F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")
-    return picked.select(*groups, "p", q.alias("q"))
+    sizes = ranked.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.sum("cnt").alias("_n"))
+    same = F.lit(True)
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
+    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
+    value, end = F.col(value_col).cast("double"), F.col("_before") + F.col("cnt")
+    return ranked.join(sizes, same).groupBy(*groups).agg(
+        ((F.max(F.when((F.col("_before") <= low) & (low < end), value))
+          + F.max(F.when((F.col("_before") <= high) & (high < end), value))) / 2).alias("q"))
 
 
 def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

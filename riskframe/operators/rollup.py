@@ -38,11 +38,6 @@ def mean_all_numeric(df: DataFrame, key: str, prefix: str, exclude: Sequence[str
             .agg(*[F.avg(F.col(c).cast("double")).alias(prefix + c) for c in cols]))
 
 
-def prefix_columns(df: DataFrame, prefix: str, keep: Sequence[str]) -> DataFrame:
-    keep_set = set(keep)
-    return df.select(*[F.col(c) if c in keep_set else F.col(c).alias(prefix + c) for c in df.columns])
-
-
 def enrich(df: DataFrame, features: DataFrame, key: str) -> DataFrame:
     """LEFT join of per-key features; the right side has one row per key, so the
     row count of ``df`` is unchanged. AQE picks broadcast or sort-merge from

@@ -8,12 +8,16 @@ the tables, used by the tests.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.operators import cleaning, profile
+from riskframe.functions.exprs import convert_types, percent
+from riskframe.operators import cleaning, knn, profile
+from riskframe.operators.features import fill_values, fit_means
+from riskframe.operators.regression import standardize
 from riskframe.operators.stats import iqr_fences, pca_correlation
-from riskframe.sources import read_table
+from riskframe.session import checkpoint_dir
+from riskframe.sources import read_table, write_csv
 
 # Nutrient columns given in grams per 100 g (energy is in kJ and is not one).
 GRAM_NUTRIENTS = ["proteins_100g", "sugars_100g", "fiber_100g", "salt_100g"]
@@ -119,9 +123,15 @@ def nutrient_pca(spark: SparkSession, data_dir: str) -> DataFrame:
     return pca_correlation(food, PCA_COLUMNS)
 
 
-def food_products_latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Newest submission per trimmed barcode with the number of submissions."""
+def food_products_latest_version(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Newest submission per trimmed barcode with the number of submissions.
+
+    With ``target`` the submissions are merged into the table there, and the
+    merged table is returned (see ``cleaning.upsert_newest_versions``).
+    """
     food = read_table(spark, data_dir, "food_products")
+    if target is not None:
+        return cleaning.upsert_newest_versions(spark, food, target, "code", LATEST_VERSION_COLUMNS)
     return cleaning.newest_versions(food, "code", LATEST_VERSION_COLUMNS)
 
 
@@ -149,48 +159,55 @@ K_GRID = list(range(1, 16))
 ROW_ID = "_row_id"
 
 
-def _kept_products(spark: SparkSession, data_dir: str, country: str = DEFAULT_COUNTRY) -> DataFrame:
-    """Required fields present, whitelisted columns, country substring; with a stable row id.
+def _kept_products(food: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Required fields present, whitelisted columns, numbers as doubles, country substring; with a stable row id.
 
-    The id comes from ``monotonically_increasing_id`` and the rows are
-    checkpointed right after, so the id stays the same in every later job.
+    Numbers that do not parse become NULL. The id comes from
+    ``monotonically_increasing_id`` and the rows are checkpointed right
+    after, so the id stays the same in every later job.
     """
-    from riskframe.session import checkpoint_dir
-    food = read_table(spark, data_dir, "food_products")
-    kept = cleaning.contains_filter(cleaning.drop_nulls(food, REQUIRED_FIELDS).select(*CLEAN_COLUMNS),
-                                    "countries_fr", country)
-    checkpoint_dir(spark)
+    whole = cleaning.drop_nulls(food, REQUIRED_FIELDS).select(*CLEAN_COLUMNS)
+    kept = cleaning.contains_filter(convert_types(whole, dict.fromkeys(CLEAN_NUMERIC, "double")), "countries_fr", country)
+    checkpoint_dir(food.sparkSession)
     return kept.withColumn(ROW_ID, F.monotonically_increasing_id()).checkpoint(eager=True)
 
 
 def knn_k_errors(rows: DataFrame, key: str, columns: list[str], ks: list[int]) -> DataFrame:
-    """k, rmse, n_values: error of imputing every known value from its k nearest other rows."""
-    from riskframe.operators import knn
+    """k, rmse, n_values: error of imputing every known value from its k nearest other rows.
+
+    ``rmse`` is the mean over the columns of each one's root mean squared
+    error, so with standardised columns all of them have the same say.
+    """
     cands = knn.knn_candidates(rows, key, columns, columns, max(ks), leave_one_out=True)
     fills = knn.knn_fill_values(cands, ks)
     truth = rows.select(F.col(key).cast("long").alias("qkey"), *[F.col(c).cast("double").alias(c) for c in columns])
     truth_long = truth.unpivot(["qkey"], columns, "target", "truth").where(F.col("truth").isNotNull())
     joined = fills.join(truth_long, ["qkey", "target"])
-    errs = joined.select(F.explode(F.array(*[
-        F.struct(F.lit(kk).alias("k"), F.pow(F.col(f"fill_{kk}") - F.col("truth"), 2).alias("se")) for kk in ks]
-    )).alias("e")).select("e.k", "e.se")
-    return errs.groupBy("k").agg(F.sqrt(F.avg("se")).alias("rmse"), F.count("se").alias("n_values"))
+    errs = joined.select("target", F.inline(F.array(*[
+        F.struct(F.lit(kk).alias("k"), F.pow(F.col(f"fill_{kk}") - F.col("truth"), 2).alias("se")) for kk in ks])))
+    per_column = errs.groupBy("k", "target").agg(F.sqrt(F.avg("se")).alias("rmse"), F.count("se").alias("n"))
+    return per_column.groupBy("k").agg(F.avg("rmse").alias("rmse"), F.sum("n").alias("n_values"))
+
+
+def _choose_k(standard: DataFrame) -> DataFrame:
+    errs = knn_k_errors(standard, ROW_ID, CLEAN_NUMERIC, K_GRID)
+    order = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("k").asc())
+    return errs.withColumn("best", F.row_number().over(order) == 1).select(
+        F.col("k").cast("int"), "rmse", F.col("n_values").cast("long"), "best")
 
 
 def food_knn_k_choice(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour count for imputing the numeric food columns, chosen by leave-one-out RMSE.
+    """Neighbour count for imputing the numeric food columns, chosen by leave-one-out error.
 
     Over the kept French products, every known numeric value is hidden in
-    turn and imputed from its k nearest other products; one row per k in
-    1..15 with the RMSE over all values, the number of values, and ``best``
-    (lowest RMSE, smallest k on ties).
+    turn and imputed from its k nearest other products. Columns are divided
+    by their deviation first, for the distances and for the errors: energy in
+    kilojoules would decide alone otherwise. One row per k in 1..15 with the
+    mean error of the columns, the number of values, and ``best`` (lowest
+    error, smallest k on ties).
     """
-    kept = _kept_products(spark, data_dir)
-    errs = knn_k_errors(kept, ROW_ID, CLEAN_NUMERIC, K_GRID)
-    from pyspark.sql import Window
-    order = Window.orderBy(F.col("rmse").asc_nulls_last(), F.col("k").asc())
-    return errs.withColumn("best", F.row_number().over(order) == 1).select(
-        F.col("k").cast("int"), "rmse", F.col("n_values").cast("long"), "best")
+    kept = _kept_products(read_table(spark, data_dir, "food_products"))
+    return _choose_k(standardize(kept, CLEAN_NUMERIC)[0])
 
 
 def clean_food_products_with_report(spark: SparkSession, data_dir: str, k: int | None = None,
@@ -198,39 +215,44 @@ def clean_food_products_with_report(spark: SparkSession, data_dir: str, k: int |
     """The cleaned products and a one-row report.
 
     Steps: required fields, column whitelist, French products, numeric gaps
-    filled by k-nearest-neighbour imputation (k from ``food_knn_k_choice``
+    filled by k-nearest-neighbour imputation (k as in ``food_knn_k_choice``
     unless given; a gap without donor gets the column mean), text gaps filled
     with the most frequent value, then the 0..100 g range filter. The report
-    holds rows_start, rows_end, kept_pct and range_removed_pct; with
-    ``output`` the cleaned table is written there as CSV with a header.
+    holds rows_start, rows_before_range, rows_end, kept_pct and
+    range_removed_pct. With ``output`` the cleaned table is written to
+    output/products and the report to output/report, as CSV with a header.
     """
-    from riskframe.operators import knn
-    from riskframe.operators.features import fill_values, fit_means
     food = read_table(spark, data_dir, "food_products")
-    kept = _kept_products(spark, data_dir)
+    kept = _kept_products(food)
+    standard, means, devs = standardize(kept, CLEAN_NUMERIC)
     if k is None:
-        choice = food_knn_k_choice(spark, data_dir).where(F.col("best")).first()
+        choice = _choose_k(standard).where(F.col("best")).first()
         k = int(choice["k"]) if choice is not None else 5
-    cands = knn.knn_candidates(kept, ROW_ID, CLEAN_NUMERIC, CLEAN_NUMERIC, k)
-    fills = knn.knn_fill_values(cands, [k])
-    filled = knn.apply_fills(kept.withColumns({c: F.col(c).cast("double") for c in CLEAN_NUMERIC}), ROW_ID, fills,
-                             f"fill_{k}", CLEAN_NUMERIC)
+    cands = knn.knn_candidates(standard, ROW_ID, CLEAN_NUMERIC, CLEAN_NUMERIC, k)
+    unit = F.create_map(*[F.lit(x) for c, m, d in zip(CLEAN_NUMERIC, means, devs, strict=True)
+                          for x in (c, [float(m), float(d)])])[F.col("target")]
+    fills = knn.knn_fill_values(cands, [k]).withColumn(f"fill_{k}", F.col(f"fill_{k}") * unit[1] + unit[0])
+    filled = knn.apply_fills(kept, ROW_ID, fills, f"fill_{k}", CLEAN_NUMERIC)
     filled = fill_values(filled, fit_means(kept, CLEAN_NUMERIC))
-    filled = cleaning.fill_with(filled, cleaning.most_frequent(kept, CLEAN_TEXT_FILL))
-    before_range = filled.checkpoint(eager=True)
+    before_range = cleaning.fill_with(filled, cleaning.most_frequent(kept, CLEAN_TEXT_FILL)).checkpoint(eager=True)
     cleaned = cleaning.range_filter(before_range, GRAM_NUTRIENTS, 0.0, 100.0).select(*CLEAN_COLUMNS)
+    counts = cleaning.range_filter_share(before_range, GRAM_NUTRIENTS, 0.0, 100.0)
+    rows_start = food.agg(F.count(F.lit(1)).alias("rows_start"))
+    report = rows_start.join(F.broadcast(counts)).select(
+        "rows_start", F.col("rows_before").alias("rows_before_range"), F.col("rows_after").alias("rows_end"),
+        percent(F.col("rows_after"), F.col("rows_start")).alias("kept_pct"),
+        F.col("removed_pct").alias("range_removed_pct"))
     if output is not None:
-        cleaned.write.mode("overwrite").option("header", True).csv(output)
-    rows_start = food.count()
-    rows_mid = before_range.count()
-    rows_end = cleaned.count()
-    report = spark.createDataFrame(
-        [(rows_start, rows_end, 100.0 * rows_end / rows_start if rows_start else None,
-          100.0 * (rows_mid - rows_end) / rows_mid if rows_mid else None)],
-        "rows_start long, rows_end long, kept_pct double, range_removed_pct double")
+        write_csv(cleaned, f"{output.rstrip('/')}/products")
+        write_csv(report, f"{output.rstrip('/')}/report")
     return cleaned, report
 
 
-def clean_food_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned French products, without nulls (see ``clean_food_products_with_report``)."""
-    return clean_food_products_with_report(spark, data_dir)[0]
+def clean_food_products(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """The cleaned French products, without nulls; ``output`` as in ``clean_food_products_with_report``."""
+    return clean_food_products_with_report(spark, data_dir, output=output)[0]
+
+
+def food_cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many products the cleaning starts with, keeps, and removes by the range filter."""
+    return clean_food_products_with_report(spark, data_dir)[1]

@@ -11,15 +11,17 @@ the other folds only.
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.functions.exprs import numeric_columns
+from riskframe.functions.exprs import numeric_columns, string_columns
 from riskframe.operators import features as feat
 from riskframe.operators import knn, regression, sampling
-from riskframe.operators.ranking import exact_quantiles
+from riskframe.operators.ranking import row_positions, weighted_medians
 from riskframe.operators.rollup import stack
 from riskframe.operators.stats import correlations_with
+from riskframe.plans.rollups import build_feature_mart
+from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table, write_csv
 
 KEY = "SK_ID_CURR"
@@ -55,17 +57,19 @@ SELECT SK_ID_CURR, {codes} FROM a
 
 def fit_encoders(train: DataFrame, test: DataFrame) -> tuple[feat.BinaryCodes, feat.OneHotVocabulary]:
     """Two-code columns and one-hot vocabulary of the text columns, learned on train (and test)."""
-    binary, multi = feat.split_text_columns(train, exclude=[KEY, TARGET])
-    return feat.fit_binary_codes(train, binary), feat.fit_one_hot(train, test, multi)
+    text = string_columns(train, exclude=[KEY, TARGET])
+    summary = feat.value_summary(train, text) if text else {}
+    binary, multi = feat.split_text_columns(summary)
+    return feat.fit_binary_codes(train, binary, summary), feat.fit_one_hot(train, test, multi)
 
 
 def one_hot_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Long-form indicators (SK_ID_CURR, feature, indicator) for values in both tables."""
     train, test = _apps(spark, data_dir)
-    _, vocab = fit_encoders(train, test)
-    cols = sorted({c for c, _ in vocab.pairs})
-    both = stack(train.select(KEY, *cols), test.select(KEY, *cols))
-    return vocab.transform_long(both, KEY)
+    text = string_columns(train, exclude=[KEY, TARGET])
+    _, multi = feat.split_text_columns(feat.value_summary(train, text))
+    both = stack(train.select(KEY, *multi), test.select(KEY, *multi))
+    return feat.one_hot_long(both, KEY, feat.shared_values(train, test, multi))
 
 
 def _one_hot_sql(text_columns: list[str]) -> str:
@@ -188,12 +192,10 @@ SELECT SK_ID_CURR, {fills} FROM a
     f"ORDER BY count(*) DESC, {c} COLLATE \"C\" ASC LIMIT 1)) AS {c}" for c in MODE_COLUMNS))
 
 
-def model_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
+def model_table(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]]:
     """Encoded training table with its fold column, and the feature list."""
-    train, test = _apps(spark, data_dir)
     enc_train, _, features = encode_tables(train, test)
-    folds = sampling.contiguous_folds(enc_train.select(KEY), KEY, N_FOLDS)
-    return enc_train.join(folds, KEY), features
+    return sampling.contiguous_folds(enc_train, KEY, N_FOLDS), features
 
 
 def held_out_medians(df: DataFrame, features: list[str], fold_col: str = "fold",
@@ -208,7 +210,7 @@ def held_out_medians(df: DataFrame, features: list[str], fold_col: str = "fold",
     counts = long.groupBy("_g", "column_name", "value").agg(F.count(F.lit(1)).alias("w"))
     others = F.filter(F.sequence(F.lit(1), F.lit(n_folds)), lambda f: f != F.col("_g"))
     credited = counts.select(F.explode(others).alias("held_out"), "column_name", "value", "w")
-    med = exact_quantiles(credited, ["held_out", "column_name"], "value", [0.5], weight_col="w").collect()
+    med = weighted_medians(credited, ["held_out", "column_name"], "value", "w").collect()
     index = {c: i + 1 for i, c in enumerate(features)}
     out = {f: np.full(len(features) + 2, np.nan) for f in range(1, n_folds + 1)}
     for r in med:
@@ -222,9 +224,9 @@ def _cv_table(spark: SparkSession, scores: list[tuple[int, float]]) -> DataFrame
     return spark.createDataFrame(rows, "fold int, mse double")
 
 
-def _cv(spark: SparkSession, data_dir: str, rules: tuple[str, ...]) -> dict[str, list[tuple[int, float]]]:
+def _cv(apps: tuple[DataFrame, DataFrame], rules: tuple[str, ...]) -> dict[str, list[tuple[int, float]]]:
     """{rule: [(fold, mse)]} for each fill rule, from one model table and one statistics pass."""
-    table, features = model_table(spark, data_dir)
+    table, features = model_table(*apps)
     table = table.cache()
     std = None
     try:
@@ -245,7 +247,7 @@ def mean_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = Non
 
     With ``output`` the table is written there as CSV.
     """
-    out = _cv_table(spark, _cv(spark, data_dir, ("mean",))["mean"])
+    out = _cv_table(spark, _cv(_apps(spark, data_dir), ("mean",))["mean"])
     if output is not None:
         write_csv(out.coalesce(1), output)
     return out
@@ -253,16 +255,68 @@ def mean_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = Non
 
 def median_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five-fold MSE of OLS after exact median imputation; fold 0 is the mean of the five."""
-    out = _cv_table(spark, _cv(spark, data_dir, ("median",))["median"])
+    out = _cv_table(spark, _cv(_apps(spark, data_dir), ("median",))["median"])
     if output is not None:
         write_csv(out.coalesce(1), output)
     return out
 
 
+def _mart_apps(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Train and test applications with their credit-history and ratio features.
+
+    The mart is written once, as the model jobs read it several times.
+    """
+    checkpoint_dir(spark)
+    mart = build_feature_mart(spark, data_dir).checkpoint()
+    return mart.where(~F.col("is_test")).drop("is_test"), mart.where("is_test").drop("is_test", TARGET)
+
+
+def mart_model_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Five-fold MSE of OLS on application and credit-history features after median imputation; fold 0 = mean.
+
+    With ``output`` the table is written there as CSV.
+    """
+    out = _cv_table(spark, _cv(_mart_apps(spark, data_dir), ("median",))["median"])
+    if output is not None:
+        write_csv(out.coalesce(1), output)
+    return out
+
+
+def mart_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """SK_ID_CURR, TARGET and held-out score of every training client by the model of ``mart_model_cv``."""
+    table, features = model_table(*_mart_apps(spark, data_dir))
+    standard, _, devs = regression.standardize(table, features)
+    standard = standard.checkpoint()
+    medians = held_out_medians(standard, features)
+    models = regression.fold_models(regression.fold_statistics(standard, features, TARGET, "fold"), "median",
+                                    medians, devs)
+    return regression.held_out_scores(standard, KEY, features, TARGET, "fold", models)
+
+
+def gains_table(scores: DataFrame, groups: int = 10) -> DataFrame:
+    """Clients and defaults per group of falling score (columns SK_ID_CURR, TARGET, score), and the share captured.
+
+    Groups are contiguous, the first ones one client longer where they cannot
+    be equal; ties go by key. There are few groups, so the last window is small.
+    """
+    ordered = row_positions(scores.withColumn("_falling", -F.col("score")), ["_falling", KEY], "_pos")
+    decile = sampling.fold_of_position(F.col("_pos"), scores.count(), groups)
+    per_group = ordered.groupBy(decile.alias("decile")).agg(
+        F.count("*").alias("clients"), F.count_if(F.col(TARGET) == 1).alias("defaults"))
+    so_far, all_groups = F.sum("defaults").over(Window.orderBy("decile")), F.sum("defaults").over(Window.partitionBy())
+    return per_group.select("decile", "clients", "defaults", (F.col("defaults") / F.col("clients")).alias("default_rate"),
+                            F.try_divide(so_far.cast("double"), all_groups).alias("captured_share"))
+
+
+def mart_score_gains(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many defaults the riskiest tenth of clients, and each further tenth, contains."""
+    return gains_table(mart_scores(spark, data_dir).checkpoint())
+
+
 def imputer_choice(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Mean against median imputation by cross-validated error; median wins exact ties."""
     rows = []
-    results = _cv(spark, data_dir, ("mean", "median"))
+    results = _cv(_apps(spark, data_dir), ("mean", "median"))
     for method in ("mean", "median"):
         scores = [s for _, s in results[method]]
         rows.append((method, *scores, float(np.mean(scores))))
@@ -430,7 +484,7 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
 
 def knn_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Five-fold MSE of OLS after 5-nearest-neighbour imputation from the training folds; fold 0 = mean."""
-    table, features = model_table(spark, data_dir)
+    table, features = model_table(*_apps(spark, data_dir))
     folds = {f: [g for g in range(1, N_FOLDS + 1) if g != f] for f in range(1, N_FOLDS + 1)}
     scores = _knn_cv_scores(spark, table, features, [KNN_NEIGHBOURS], folds)
     out = _cv_table(spark, sorted((f, s) for (f, _), s in scores.items()))

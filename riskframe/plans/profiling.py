@@ -350,10 +350,16 @@ ORPHAN_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def stack_applications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training and test applications in one table; TARGET is NULL for test rows."""
+    """Training and test applications in one table; TARGET is NULL for test rows.
+
+    A training row without a label is a data error and stops the job.
+    """
     train = read_table(spark, data_dir, "application_train").withColumn("is_test", F.lit(False))
     test = read_table(spark, data_dir, "application_test").withColumn("is_test", F.lit(True))
-    return stack(train, test)
+    stacked = stack(train, test)
+    if not unlabelled_train_rows(stacked).isEmpty():
+        raise integrity.DataCheckError("application_train has rows without TARGET")
+    return stacked
 
 
 def unlabelled_train_rows(stacked: DataFrame) -> DataFrame:

@@ -204,10 +204,3 @@ FROM range(1, {bins + 1}) r(bin_no) CROSS JOIN m LEFT JOIN c ON c.bin_no = r.bin
 AGE_HISTOGRAM_SQL = histogram_sql("abs(DAYS_BIRTH) / 365.0", "application_train", 50)
 DAYS_EMPLOYED_HISTOGRAM_SQL = histogram_sql(
     "CASE WHEN DAYS_EMPLOYED <> 365243 THEN DAYS_EMPLOYED END", "application_train", 30)
-
-
-def segment_shares(df: DataFrame, column: str) -> DataFrame:
-    """Share of all rows per value of one column (nulls count in the total)."""
-    grouped = df.groupBy(column).agg(F.count(F.lit(1)).alias("n"))
-    out = grouped.withColumn("share_of_rows", percent("n", F.sum("n").over(Window.partitionBy())))
-    return out.where(F.col(column).isNotNull())

@@ -16,8 +16,6 @@ _DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -26,12 +24,14 @@ def build_session(master: str | None = None, shuffle_partitions: int | None = No
     """Return the active session, or create one with the library defaults."""
     builder = SparkSession.builder.appName(app_name)
     if master:
-        builder = builder.master(master)
+        builder = builder.master(master).config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
+    given = spark.sparkContext.getConf()
     for key, value in _DEFAULTS.items():
-        builder = builder.config(key, value)
+        if not given.contains(key):
+            spark.conf.set(key, value)
     if shuffle_partitions:
-        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    spark = builder.getOrCreate()
+        spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_partitions))
     spark.sparkContext.setLogLevel("ERROR")
     return spark
 

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from riskframe.functions.special import chi2_upper_tail, f_upper_tail
+from riskframe.functions.tails import chi2_upper_tail, f_upper_tail
 from riskframe.operators import sampling
 from riskframe.plans import food, model, profiling, statistics
 
@@ -104,7 +104,7 @@ def _centred_ols(a: np.ndarray, y: np.ndarray):
 
 @pytest.mark.parametrize("rule", ["mean", "median"])
 def test_imputer_cv_matches_numpy(spark, small_dir, rule):
-    table, feats = model.model_table(spark, small_dir)
+    table, feats = model.model_table(*model._apps(spark, small_dir))
     pdf = table.toPandas().sort_values("SK_ID_CURR")
     x = pdf[feats].to_numpy(dtype=float, na_value=np.nan)
     y = pdf["TARGET"].to_numpy(dtype=float)
@@ -231,7 +231,7 @@ def _knn_fill(x_rows, x_donors, key_rows, key_donors, k):
 
 
 def test_knn_imputer_cv_matches_brute_force(spark, small_dir):
-    table, feats = model.model_table(spark, small_dir)
+    table, feats = model.model_table(*model._apps(spark, small_dir))
     pdf = table.toPandas().sort_values("SK_ID_CURR")
     x = pdf[feats].to_numpy(dtype=float, na_value=np.nan)
     y = pdf["TARGET"].to_numpy(dtype=float)
@@ -246,3 +246,62 @@ def test_knn_imputer_cv_matches_brute_force(spark, small_dir):
         b = _knn_fill(xte, xtr, keys[te], keys[tr], 5)
         want = float(np.mean((y[te] - _centred_ols(a, y[tr])(b)) ** 2))
         assert got[f] == pytest.approx(want, rel=1e-6)
+
+
+def test_mart_model_matches_least_squares(spark, small_dir):
+    """Fold errors and gains against numpy on the same features."""
+    table, feats = model.model_table(*model._mart_apps(spark, small_dir))
+    assert {"PREVIOUS_LOANS_COUNT", "PREVIOUS_APPLICATION_COUNT", "CREDIT_TERM"} <= set(feats)
+    pdf = table.toPandas().sort_values("SK_ID_CURR")
+    x, y, fold = pdf[feats].to_numpy(dtype=float, na_value=np.nan), pdf["TARGET"].to_numpy(float), pdf["fold"].to_numpy()
+    score = np.empty(len(y))
+    for f in range(1, 6):
+        fit = fold != f
+        used = ~np.isnan(x[fit]).all(axis=0)
+        filled = np.where(np.isnan(x[:, used]), np.nanmedian(x[fit][:, used], axis=0), x[:, used])
+        centre = filled[fit].mean(axis=0)
+        slopes = np.linalg.lstsq(filled[fit] - centre, y[fit] - y[fit].mean(), rcond=1e-12)[0]
+        score[~fit] = y[fit].mean() + (filled[~fit] - centre) @ slopes
+    errors = {r["fold"]: r["mse"] for r in model.mart_model_cv(spark, small_dir).collect()}
+    for f in range(1, 6):
+        assert errors[f] == pytest.approx(((score - y)[fold == f] ** 2).mean(), rel=1e-4)
+    assert errors[0] == pytest.approx(np.mean([errors[f] for f in range(1, 6)]))
+    found = model.mart_scores(spark, small_dir).toPandas().sort_values("SK_ID_CURR")
+    assert found["score"].to_numpy() == pytest.approx(score, abs=1e-3)
+
+
+def test_gains_table(spark):
+    rng = np.random.default_rng(4)
+    score, target = np.round(rng.random(47), 1), rng.integers(0, 2, 47)
+    rows = spark.createDataFrame([(i, int(t), float(s)) for i, (s, t) in enumerate(zip(score, target, strict=True))],
+                                 "SK_ID_CURR long, TARGET int, score double")
+    parts, seen = np.array_split(sorted(range(47), key=lambda i: (-score[i], i)), 10), 0
+    for row, part in zip(model.gains_table(rows).orderBy("decile").collect(), parts, strict=True):
+        defaults = int(target[part].sum())
+        seen += defaults
+        assert (row["clients"], row["defaults"]) == (len(part), defaults)
+        assert row["default_rate"] == pytest.approx(defaults / len(part))
+        assert row["captured_share"] == pytest.approx(seen / target.sum())
+
+
+def test_food_k_errors_match_brute_force(spark, small_dir):
+    kept = food._kept_products(spark.read.parquet(os.path.join(small_dir, "food_products.parquet")))
+    x = kept.orderBy(food.ROW_ID).select(*food.CLEAN_NUMERIC).toPandas().to_numpy(dtype=float)
+    x = (x - np.nanmean(x, axis=0)) / np.nanstd(x, axis=0)
+    known, errors = ~np.isnan(x), {}
+    for c in range(x.shape[1]):
+        others = [o for o in range(x.shape[1]) if o != c]
+        for k in (1, 5, 15):
+            for i in np.flatnonzero(known[:, c]):
+                near = []
+                for j in np.flatnonzero(known[:, c]):
+                    both = [o for o in others if known[i, o] and known[j, o]]
+                    if i != j and both:
+                        near.append((((x[i, both] - x[j, both]) ** 2).mean(), j))
+                if near:
+                    fill = np.mean([x[j, c] for _, j in sorted(near)[:k]])
+                    errors.setdefault((k, c), []).append((fill - x[i, c]) ** 2)
+    found = {r["k"]: r["rmse"] for r in food.food_knn_k_choice(spark, small_dir).collect()}
+    for k in (1, 5, 15):
+        expected = np.mean([np.sqrt(np.mean(v)) for (kk, _), v in errors.items() if kk == k])
+        assert found[k] == pytest.approx(expected, rel=0.02)  # distances may tie

@@ -13,7 +13,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskframe.functions.exprs import pearson, safe_div
-from riskframe.operators import cleaning, features, knn, profile, ranking, regression, sampling, segments
+from riskframe.functions import tails
+from riskframe.operators import cleaning, features, knn, profile, ranking, regression, sampling, segments, stats
 from riskframe.operators.stats import correlation_matrix, iqr_fences, kruskal_wallis, spearman_matrix
 
 
@@ -88,7 +89,8 @@ def test_one_hot_keeps_values_in_both_tables(spark):
     test = spark.createDataFrame([(5, "b"), (6, "a"), (7, "z")], "k long, c string")
     vocab = features.fit_one_hot(train, test, ["c"])
     assert vocab.features == ["c_a", "c_b"]
-    long = {(r["k"], r["feature"]): r["indicator"] for r in vocab.transform_long(train, "k").collect()}
+    long = {(r["k"], r["feature"]): r["indicator"] for r in features.one_hot_long(
+        train, "k", features.shared_values(train, test, ["c"])).collect()}
     assert long[(3, "c_a")] == 0 and long[(3, "c_b")] == 0
     assert long[(1, "c_a")] == 1 and long[(4, "c_a")] == 0
 
@@ -130,17 +132,21 @@ def test_newest_versions(spark):
     assert out["2"]["version_count"] == 2
 
 
-def test_upsert_is_idempotent(spark, tmp_path):
+def test_upsert(spark, tmp_path):
     cols = ["code", "url", "creator", "created_t", "last_modified_t"]
-    target = str(tmp_path / "latest")
-    first = sorted(cleaning.upsert_newest_versions(spark, _versions(spark), target, "b1", "code", cols).collect())
-    # rerunning the same batch (as after a stop) must not count it twice
-    again = sorted(cleaning.upsert_newest_versions(spark, _versions(spark), target, "b1", "code", cols).collect())
-    assert first == again
-    newer = spark.createDataFrame([("1", "u9", "w", 40, 50)], "code string, url string, creator string, "
-                                                            "created_t long, last_modified_t long")
-    merged = {r["code"]: r for r in cleaning.upsert_newest_versions(spark, newer, target, "b2", "code", cols).collect()}
-    assert merged["1"]["url"] == "u9" and merged["1"]["version_count"] == 4
+    target, schema = str(tmp_path / "latest"), _versions(spark).schema
+
+    def load(rows):
+        return sorted(cleaning.upsert_newest_versions(spark, rows, target, "code", cols).collect())
+
+    first = load(_versions(spark))
+    assert first == sorted(cleaning.newest_versions(_versions(spark), "code", cols).collect())
+    assert load(_versions(spark)) == first
+    assert load(spark.createDataFrame([("1", "old", "w", 90, 20), (" 2", "old", "w", 0, 0)], schema)) == first
+    # a load that stopped after its data, before its note, leaves the table as it was
+    spark.createDataFrame(first).write.parquet(f"{target}/snapshot-9-stopped")
+    newer = load(spark.createDataFrame([("1 ", "u9", "w", 40, 50), ("1", "u8", "w", 40, 21), ("3", "n", None, 1, 1)], schema))
+    assert [(r["code"], r["url"], r["version_count"]) for r in newer] == [("1", "u9", 5), ("2", "u", 2), ("3", "n", 1)]
 
 
 def test_range_filter_share(spark):
@@ -299,3 +305,70 @@ def test_csv_round_trip_and_listing(spark, tmp_path):
     out = str(tmp_path / "written")
     write_csv(one, out)
     assert sorted(tuple(r) for r in read_csv_table(spark, out).collect()) == [(1, "a", 2.5), (2, None, None)]
+
+
+def test_one_hot_of_exact_text_and_any_number_of_values(spark):
+    values = ["a b", "A b", "x.y", "x_y", "`q", *map(str, range(10_001))]
+    table = spark.createDataFrame(list(enumerate(values)), "k long, c string")
+    kept = features.shared_values(table, table, ["c"])
+    assert kept.count() == len(values)
+    some = features.one_hot_long(table.where("k < 3"), "k", kept).where("indicator = 1").orderBy("k").collect()
+    assert [r["feature"] for r in some] == ["c_a b", "c_A b", "c_x.y"]
+    few = table.where("k < 5")
+    wide = features.fit_one_hot(few, few, ["c"])
+    assert sorted(wide.features) == ["c_A b", "c__q", "c_a b_2", "c_x_y", "c_x_y_2"]
+    assert [sum(r[1:]) for r in wide.transform_wide(few).orderBy("k").collect()] == [1] * 5
+    other = spark.createDataFrame([(1, "none of them")], "k long, c string")
+    assert features.one_hot_long(table, "k", features.shared_values(table, other, ["c"])).count() == 0
+
+
+def test_tails_of_extreme_statistics():
+    # closed forms: chi-square with 2 degrees of freedom, F with 2 degrees above
+    for x in (1e-9, 0.5, 3.0, 150.0, 1400.0):
+        assert tails.chi2_upper_tail(x, 2) == pytest.approx(math.exp(-x / 2), rel=1e-10)
+        for d2 in (1, 7, 60, 300_000):
+            assert tails.f_upper_tail(x, 2, d2) == pytest.approx((1 + 2 * x / d2) ** (-d2 / 2), rel=1e-8)
+    assert 0 < tails.f_upper_tail(40.0, 7, 300_000) < 1e-30
+    assert tails.chi2_upper_tail(0.0, 3) == 1.0
+    assert tails.chi2_upper_tail(1.0, 1) == pytest.approx(math.erfc(math.sqrt(0.5)), rel=1e-10)
+
+
+def test_density_of_a_class_without_values(spark):
+    rows = spark.createDataFrame([(0, 1.0), (0, 2.0), (1, None)], "c int, v double")
+    found = stats.kernel_density(rows, F.col("v"), "c", 5).collect()
+    assert sorted(r["c"] for r in found) == [0] * 5 + [1] * 5
+    assert all((r["density"] is None) == (r["c"] == 1) for r in found)
+
+
+def test_describe_of_an_empty_table(spark):
+    rows = spark.createDataFrame([], "a double, b int")
+    assert {(r["column_name"], r["n"], r["q50"]) for r in profile.describe(rows).collect()} == {("a", 0, None), ("b", 0, None)}
+
+
+@pytest.mark.parametrize("small_group", [0, 10**6])
+def test_values_at_with_and_without_brackets(spark, monkeypatch, small_group):
+    """Long values, ties and NULLs; a bracket must hold its position for any size of group."""
+    monkeypatch.setattr(ranking, "_SMALL_GROUP", small_group)
+    rng = np.random.default_rng(8)
+    values = np.concatenate([rng.integers(-2**62, 2**62, 60_000), np.full(30_000, 2**61 + 1), np.arange(50_000)])
+    table = spark.createDataFrame([(int(v),) for v in rng.permutation(values)] + [(None,)] * 5, "v long")
+    at = [0, 1, 46_666, 69_999, 70_000, 100_001, len(values) - 1]
+    found = ranking.values_at(table, [], "v", [(i / (len(values) - 1), F.lit(i)) for i in at]).orderBy("which").collect()
+    assert [r["value"] for r in found] == np.sort(values)[at].tolist()
+
+
+def test_samples_and_folds_match_sorted_order(spark):
+    keys = spark.range(5, 2005, 7).withColumnRenamed("id", "k")
+    folds = {r["k"]: r["fold"] for r in sampling.contiguous_folds(keys, "k", 5).collect()}
+    sizes = sampling.fold_sizes(len(folds), 5)
+    assert [folds[k] for k in sorted(folds)] == [f + 1 for f, size in enumerate(sizes) for _ in range(size)]
+    hashed = keys.orderBy(sampling.hash_rank_key("k", 3), "k").collect()
+    sample = {r["k"] for r in sampling.exact_sample(keys, "k", "0.1", 3).collect()}
+    assert sample == {r["k"] for r in hashed[:sampling.exact_count(len(hashed), "0.1")]}
+    assert sampling.exact_sample(keys.limit(0), "k", "0.1", 3).count() == 0
+    assert {r["fold"] for r in sampling.contiguous_folds(keys.limit(3), "k", 5).collect()} == {1, 2, 3}
+
+
+def test_distinct_rows_tell_nulls_apart(spark):
+    rows = spark.createDataFrame([(1, None), (None, 1), (1, None), (None, None), (1, 1)], "a int, b int")
+    assert profile.distinct_row_count(rows).first()[0] == 4

@@ -28,7 +28,9 @@ def test_food_outputs_written(spark, small_dir, tmp_path):
     assert spark.read.parquet(kept).count() == share["rows_after"]
     cleaned_csv = str(tmp_path / "cleaned")
     cleaned, report = food.clean_food_products_with_report(spark, small_dir, k=5, output=cleaned_csv)
-    back = spark.read.option("header", True).csv(cleaned_csv)
+    back = spark.read.option("header", True).csv(f"{cleaned_csv}/products")
+    written = spark.read.option("header", True).csv(f"{cleaned_csv}/report").first()
+    assert int(written["rows_end"]) == report.first()["rows_end"]
     assert back.columns == food.CLEAN_COLUMNS
     assert back.count() == report.first()["rows_end"]
 
