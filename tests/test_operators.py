@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -372,3 +373,37 @@ def test_samples_and_folds_match_sorted_order(spark):
 def test_distinct_rows_tell_nulls_apart(spark):
     rows = spark.createDataFrame([(1, None), (None, 1), (1, None), (None, None), (1, 1)], "a int, b int")
     assert profile.distinct_row_count(rows).first()[0] == 4
+
+
+def test_nearest_donors_without_comparing_all_rows(spark, monkeypatch):
+    """The same donors as with every range searched, from pairs that grow far slower than the square of the rows."""
+    compared, kernel = spark.sparkContext.accumulator(0), knn._kernel
+
+    def counting(*args):
+        run = kernel(*args)
+
+        def counted(q, d):
+            compared.add(len(q) * len(d))
+            return run(q, d)
+
+        return counted
+
+    monkeypatch.setattr(knn, "_kernel", counting)
+    rng, pairs, folds = np.random.default_rng(6), {}, {1: [2, 3], 2: [1, 3]}
+    for n in (400, 1600):
+        table = pd.DataFrame({"key": range(n), "fold": rng.integers(1, 4, n), "wide": np.round(rng.normal(size=n) * 900),
+                              "a": np.where(rng.random(n) < 0.3, np.nan, rng.normal(size=n)),
+                              "b": np.where(rng.random(n) < 0.3, np.nan, rng.normal(size=n))})
+        frame = spark.createDataFrame(table).select("key", "fold", "wide", *[F.nanvl(c, F.lit(None)).alias(c) for c in "ab"])
+
+        def candidates():
+            found = knn.knn_candidates(frame, "key", ["wide", "a", "b"], ["a", "b"], 3, "fold", folds, 20, 20)
+            return sorted(tuple(r) for r in found.select("qkey", "held_out", "target", "rank", "dkey").collect())
+
+        before = compared.value
+        ranged = candidates()
+        pairs[n] = compared.value - before
+        with monkeypatch.context() as patch:
+            patch.setattr(knn, "_widest_full_column", lambda rows, columns: None)
+            assert ranged == candidates()
+    assert pairs[1600] < 6 * pairs[400]  # 16 times for all pairs
