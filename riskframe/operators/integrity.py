@@ -18,19 +18,30 @@ class DataCheckError(RuntimeError):
     """A validation failed and no quarantine location was given."""
 
 
+def semi_split(df: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys`` (left semi join)."""
+    return df.join(keys.select(key), key, "left_semi")
+
+
+def membership(df: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Add a boolean ``flag``: the row's key occurs in ``keys``."""
+    marks = keys.select(key).distinct().withColumn(flag, F.lit(True))
+    return df.join(marks, key, "left").withColumn(flag, F.coalesce(flag, F.lit(False)))
+
+
 def orphan_summary(child: DataFrame, parent_keys: DataFrame, key: str, child_name: str) -> DataFrame:
     """One row: child_table, key_column, child_keys, orphan_keys, orphan_rows, null_key_rows.
 
     The child is read once and reduced to its keys before they are looked up.
     """
     per_key = child.groupBy(F.col(key).alias("_k")).agg(F.count("*").alias("_rows"))
-    parents = parent_keys.select(F.col(key).alias("_k")).distinct().withColumn("_known", F.lit(True))
-    missing = F.col("_k").isNotNull() & F.col("_known").isNull()
+    parents = parent_keys.select(F.col(key).alias("_k"))
+    missing = F.col("_k").isNotNull() & ~F.col("_known")
 
     def rows_where(condition: Column) -> Column:
         return F.coalesce(F.sum(F.when(condition, F.col("_rows"))), F.lit(0))
 
-    return per_key.join(parents, "_k", "left").agg(
+    return membership(per_key, parents, "_k", "_known").agg(
         F.count("_k").alias("child_keys"), F.count_if(missing).alias("orphan_keys"),
         rows_where(missing).alias("orphan_rows"), rows_where(F.col("_k").isNull()).alias("null_key_rows")).select(
         F.lit(child_name).alias("child_table"), F.lit(key).alias("key_column"), "*")

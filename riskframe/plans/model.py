@@ -10,6 +10,9 @@ the other folds only.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import mul
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -363,6 +366,24 @@ def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.polynomial_features(filled, POLY_COLUMNS, 3, keep=[KEY, TARGET, "is_test"])
 
 
+def application_polynomials(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All applications with the degree-2 and degree-3 monomials as further columns; ``is_test`` marks the source.
+
+    The columns are the same for train and test. Gaps of the four columns are
+    filled with the training median inside the monomials only.
+    """
+    train, test = _apps(spark, data_dir)
+    medians = feat.fit_medians(train, POLY_COLUMNS)
+    rows = stack(train.withColumn("is_test", F.lit(False)), test.withColumn("is_test", F.lit(True)))
+    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) for c in POLY_COLUMNS}
+    columns = {}
+    for name, powers in feat.polynomial_terms(POLY_COLUMNS, 3):
+        factors = [filled[c] for c, p in zip(POLY_COLUMNS, powers, strict=True) for _ in range(p)]
+        if len(factors) > 1:
+            columns[name] = reduce(mul, factors)
+    return rows.withColumns(columns)
+
+
 def polynomial_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson r of each degree-3 monomial with TARGET (constant columns give NULL)."""
     poly = polynomial_features(spark, data_dir).where(~F.col("is_test") & F.col(TARGET).isNotNull())
@@ -391,32 +412,27 @@ def knn_impute(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> D
     return feat.fill_values(filled.select(KEY, *KNN_SCORES), feat.fit_means(rows, KNN_SCORES))
 
 
-FILLS_TYPE = "array<struct<f:int,t:string,v:array<double>>>"
-
-
 def _knn_expander(features: list[str], targets: list[str], ks: list[int], train_folds: dict[int, list[int]],
                   means: np.ndarray, devs: np.ndarray):
     """Builds, inside a task, the imputed copy of each row for every (held-out fold, k).
 
-    The batch carries each row's fills as a list of (fold, column, values per
-    k); a copy takes the row, standardised, with its gaps replaced by the
+    The batch carries each row's fills as one flat array over (fold, column,
+    k), NULL for a row without gaps; a copy takes the row, standardised, with its gaps replaced by the
     fills of that fold and k. Group id = fold * 10000 + k * 2 + (row is held out).
     """
     tidx = np.array([features.index(t) for t in targets], dtype=int)
-    tpos = {t: i for i, t in enumerate(targets)}
     folds_needed = sorted(train_folds)
 
     def expand(pdf, held_out_only: bool):
         x = (pdf[features].to_numpy(dtype=float, na_value=np.nan) - means) / devs
         y = pdf[TARGET].to_numpy(dtype=float)
         fold = pdf["fold"].to_numpy()
-        fills = {f: np.full((len(pdf), len(targets), len(ks)), np.nan) for f in folds_needed}
-        for i, entries in enumerate(pdf["_fills"]):
-            if entries is None:
-                continue
-            for e in entries:
-                if e["f"] in fills:
-                    fills[e["f"]][i, tpos[e["t"]], :] = [np.nan if v is None else v for v in e["v"]]
+        flat = np.full((len(pdf), len(folds_needed) * len(targets) * len(ks)), np.nan)
+        has = pdf["_fills"].notna().to_numpy()
+        if has.any():
+            flat[has] = np.stack(pdf["_fills"][has].to_list())
+        by_fold = flat.reshape(len(pdf), len(folds_needed), len(targets), len(ks))
+        fills = {f: by_fold[:, i] for i, f in enumerate(folds_needed)}
         for f in folds_needed:
             test = fold == f
             train = np.isin(fold, train_folds[f]) & ~test
@@ -449,17 +465,22 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
     the held-out errors are summed, so no copy of a row goes through a
     shuffle. Gaps without a donor get the training-fold mean.
     """
+    table = table.cache()
     gaps = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
     targets = [c for c in features if gaps[c] > 0]
     if targets:
         cands = knn.knn_candidates(table, KEY, features, targets, max(ks), "fold", train_folds)
         fills = knn.knn_fill_values(cands, ks)
-        packed = fills.groupBy(F.col("qkey").alias(KEY)).agg(F.collect_list(F.struct(
-            F.col("held_out").alias("f"), F.col("target").alias("t"),
-            F.array(*[F.col(f"fill_{kk}") for kk in ks]).alias("v"))).alias("_fills"))
+        places = F.array(*[F.lit(f"{f} {t}") for f in sorted(train_folds) for t in targets])
+        place = F.array_position(places, F.concat_ws(" ", "held_out", "target"))
+        by_place = F.map_from_entries(F.collect_list(F.struct(place, F.array(*[F.col(f"fill_{kk}") for kk in ks]))))
+        none = F.array(*[F.lit(None).cast("double") for _ in ks])
+        packed = fills.groupBy(F.col("qkey").alias(KEY)).agg(by_place.alias("_m")).select(KEY, F.flatten(F.transform(
+            F.sequence(F.lit(1).cast("long"), F.lit(len(train_folds) * len(targets)).cast("long")),
+            lambda i: F.coalesce(F.try_element_at("_m", i), none))).alias("_fills"))
         rows = table.join(packed, KEY, "left")
     else:
-        rows = table.withColumn("_fills", F.lit(None).cast(FILLS_TYPE))
+        rows = table.withColumn("_fills", F.lit(None).cast("array<double>"))
     rows = rows.select(KEY, "fold", TARGET, *[F.col(c).cast("double").alias(c) for c in features], "_fills")
     means, devs = regression.standardization(table, features)
     expand = _knn_expander(features, targets, ks, train_folds, means, devs)
@@ -479,6 +500,7 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
         errs = regression.expanded_errors(rows, expand, params).collect()
     finally:
         rows.unpersist()
+        table.unpersist()
     return {(int(r["fold"]) // 10000, (int(r["fold"]) % 10000) // 2): float(r["mse"]) for r in errs}
 
 

@@ -383,7 +383,7 @@ def train_test_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
     n_unlabelled = train.agg(F.count_if(F.col("TARGET").isNull())).scalar()
     train_keys = train.select("SK_ID_CURR").where(F.col("SK_ID_CURR").isNotNull()).distinct()
     test_keys = test.where(F.col("SK_ID_CURR").isNotNull()).distinct()
-    overlap = train_keys.join(test_keys, "SK_ID_CURR", "left_semi").agg(F.count(F.lit(1))).scalar()
+    overlap = integrity.semi_split(train_keys, test_keys, "SK_ID_CURR").agg(F.count(F.lit(1))).scalar()
     stacked = stack(train, test)
     unlabelled_keys = stacked.where(F.col("TARGET").isNull()).select("SK_ID_CURR").distinct()
     # the two key sets are equal when neither has a key missing from the other

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.tails import chi2_upper_tail, f_upper_tail
 from riskframe.operators import sampling
-from riskframe.plans import food, model, profiling, statistics
+from riskframe.plans import food, history, model, profiling, statistics
 
 
 def _train(table_dir: str) -> pd.DataFrame:
@@ -305,3 +305,38 @@ def test_food_k_errors_match_brute_force(spark, small_dir):
     for k in (1, 5, 15):
         expected = np.mean([np.sqrt(np.mean(v)) for (kk, _), v in errors.items() if kk == k])
         assert found[k] == pytest.approx(expected, rel=0.02)  # distances may tie
+
+
+def test_application_polynomials(spark, small_dir):
+    found = model.application_polynomials(spark, small_dir).toPandas().set_index("SK_ID_CURR").sort_index()
+    train = pd.read_parquet(os.path.join(small_dir, "application_train.parquet"))
+    filled = found[model.POLY_COLUMNS].astype(float).fillna(train[model.POLY_COLUMNS].median())
+    assert found["EXT_SOURCE_1^2 DAYS_BIRTH"].to_numpy() == pytest.approx(
+        (filled["EXT_SOURCE_1"] ** 2 * filled["DAYS_BIRTH"]).to_numpy())
+    assert found["EXT_SOURCE_2 EXT_SOURCE_3"].notna().all()
+    assert len(found.columns) == len(train.columns) - 1 + 1 + 30
+
+
+def test_drift_matches_brute_force(spark, table_dir):
+    train, test = (pd.read_parquet(os.path.join(table_dir, f"application_{t}.parquet")) for t in ("train", "test"))
+    found = {r["column_name"]: r for r in history.train_test_drift(spark, table_dir).collect()}
+    assert set(found) == set(test.columns) - {"SK_ID_CURR"}
+    for c, row in found.items():
+        a, b = train[c], test[c]
+        if pd.api.types.is_numeric_dtype(a):
+            known = np.sort(a.dropna().to_numpy(float))
+            limits = {known[-(-i * len(known) // 10) - 1] for i in range(1, 10)} if len(known) else set()
+            a, b = (s.map(lambda v: None if pd.isna(v) else sum(x < v for x in limits)) for s in (a, b))
+        p, q = (s.astype(object).where(s.notna(), "no value").value_counts(normalize=True) for s in (a, b))
+        groups = p.index.union(q.index, sort=False)
+        p, q = (s.reindex(groups, fill_value=0).clip(lower=0.0001) for s in (p, q))
+        assert row["groups"] == len(groups), c
+        assert row["psi"] == pytest.approx(((q - p) * np.log(q / p)).sum(), abs=1e-9), c
+
+
+def test_food_report(spark, small_dir):
+    report = food.food_cleaning_report(spark, small_dir).first()
+    assert report["rows_start"] >= report["rows_before_range"] >= report["rows_end"] > 0
+    assert report["kept_pct"] == pytest.approx(100 * report["rows_end"] / report["rows_start"])
+    assert report["range_removed_pct"] == pytest.approx(
+        100 * (1 - report["rows_end"] / report["rows_before_range"]))
