@@ -23,7 +23,7 @@ from riskframe.sources import read_table
 SPACE = " \t\n\x0b\f\r"
 LETTERS = "abcdefghijklmnopqrstuvwxyz"
 SYMBOLS = "#*$%&|<>"
-MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalpha())
+MARKS = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum())
 WINDOW_WORDS = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -46,7 +46,7 @@ def _per_word(count: str) -> Column:
 def default_rules() -> tuple[Rule, ...]:
     return (
         Rule("symbols", _per_word("n_symbols"), 0.05, 0.2),
-        Rule("letters", F.col("n_marks") / F.greatest(F.col("word_chars"), F.lit(1)), 0.09, 0.2),
+        Rule("letters", F.col("n_marks") / F.greatest(F.col("word_chars"), F.lit(1)), 0.08, 0.12),
         Rule("exclamations", _per_word("n_exclamations"), 0.05, 0.2),
         Rule("repeated words", _per_word("n_repeat_words"), 0.1, 0.2),
         Rule("same word again", _per_word("n_stutters"), 0.03, 0.15),

@@ -119,8 +119,9 @@ def _entry_counts(sample: Sample) -> DataFrame:
                 words = set(folded(text).split())
                 counts[label].update({w[:n] for w in words for n in ENTRY_LETTERS if n <= len(w)})
             names = list(counts[0].keys() | counts[1].keys())
-            yield pd.DataFrame({"entry": names, "harmless": [counts[0][n] for n in names],
-                                "toxic": [counts[1][n] for n in names]})
+            if names:
+                yield pd.DataFrame({"entry": names, "harmless": [counts[0][n] for n in names],
+                                    "toxic": [counts[1][n] for n in names]})
 
     return (sample.texts.mapInPandas(counted, "entry string, harmless long, toxic long")
             .groupBy("entry").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic")))
@@ -182,7 +183,8 @@ def _harmless_words(sample: Sample, entries: dict[str, float]) -> list[str]:
                 own = {plain[s:].split(" ", 1)[0] for s, _ in hits(plain, automaton)}
                 words += own
                 labels += [label] * len(own)
-            yield pd.DataFrame({"word": words, "label": labels})
+            if words:
+                yield pd.DataFrame({"word": words, "label": labels})
 
     found = (sample.texts.mapInPandas(matched, "word string, label int").groupBy("word")
              .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))

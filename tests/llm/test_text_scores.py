@@ -37,6 +37,24 @@ def test_disguised_words_and_exceptions():
         assert toxicity.hits(toxicity.folded(text), automaton) == [], text
 
 
+def test_labelled_texts_without_words(spark):
+    docs = spark.createDataFrame([(i, " " * i) for i in range(20)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")
+    lexicon = toxicity.train(docs, labels)
+    assert lexicon.weights == {}
+    assert docs.where(toxicity.toxicity(F.col("text"), lexicon).between(0, 1)).count() == 20
+
+
+def test_rules_separate_labelled_texts(spark, corpus):
+    """No label is used, yet the verdicts agree with them on texts of some length."""
+    truth = spark.read.parquet(f"{corpus}/labels.parquet")
+    judged = quality_rules.judge_documents(spark, corpus).where("not base_failed").join(truth, "doc_id")
+    counts = {(r["quality_1"], r["kept"]): r["count"] for r in judged.groupBy(
+        truth["quality"].alias("quality_1"), "kept").count().collect()}
+    assert counts[1, True] / (counts[1, True] + counts.get((1, False), 0)) > 0.98
+    assert counts[0, False] / (counts[0, False] + counts.get((0, True), 0)) > 0.95
+
+
 def test_text_statistics(spark):
     rng = random.Random(5)
     texts = ["".join(rng.choice(["a ", "b ", "cc\n", "D! ", "\n", "é|", "#\t", "x y z u v w p q "]) for _ in range(n))
