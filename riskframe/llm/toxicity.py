@@ -6,8 +6,8 @@ every lexicon entry at the start of a word, and every exception phrase, which
 excuses the entries inside it. The sum of weights over the text's length
 becomes a probability.
 
-The lexicon is learned from labelled documents: word beginnings that occur in
-far more toxic than harmless ones. Words that begin alike but were seen in
+The lexicon is learned from labelled documents: word beginnings that occur far
+more often in toxic than in harmless ones. Words that begin alike but were seen in
 harmless documents only are learned as exceptions.
 """
 
@@ -35,6 +35,8 @@ TOXIC_FROM = 0.7
 ENTRY_LETTERS = range(3, 11)
 MIN_TOXIC_DOCUMENTS = 4
 MIN_LOG_ODDS = 2.5
+#: Log odds times toxic documents that an entry needs; less comes about by chance among so many beginnings.
+MIN_EVIDENCE = 15
 MAX_ENTRIES = 5000
 MIN_EXCEPTION_DOCUMENTS = 3
 #: Words added to a text's length, so that one hit in a short text is no certainty.
@@ -96,7 +98,15 @@ def hits(text: str, automaton: ahocorasick.Automaton) -> list[tuple[int, float]]
             excused.append((start, end))
         else:
             starts[start] = max(weight, starts.get(start, 0.0))
-    return [(s, w) for s, w in starts.items() if not any(a <= s < b for a, b in excused)]
+    excused.sort()
+    kept, phrase, excused_to = [], 0, 0
+    for start, weight in sorted(starts.items()):
+        while phrase < len(excused) and excused[phrase][0] <= start:
+            excused_to = max(excused_to, excused[phrase][1])
+            phrase += 1
+        if start >= excused_to:
+            kept.append((start, weight))
+    return kept
 
 
 def _features(texts: pd.Series, automaton: ahocorasick.Automaton) -> np.ndarray:
@@ -110,27 +120,37 @@ def _features(texts: pd.Series, automaton: ahocorasick.Automaton) -> np.ndarray:
 
 
 def _entry_counts(sample: Sample) -> DataFrame:
-    """In how many toxic and harmless documents of the sample a word begins with an entry."""
+    """How often words of the sample begin with an entry: ``harmless, toxic`` uses and toxic ``documents``.
+
+    A document that uses an entry n times counts log2(1 + n), so that one that repeats a word does not decide.
+    """
 
     def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            counts: tuple[Counter, Counter] = Counter(), Counter()
+            uses: tuple[Counter, Counter] = Counter(), Counter()
+            documents: Counter = Counter()
             for text, label in zip(batch["text"], batch["label"], strict=True):
-                words = set(folded(text).split())
-                counts[label].update({w[:n] for w in words for n in ENTRY_LETTERS if n <= len(w)})
-            names = list(counts[0].keys() | counts[1].keys())
+                own: Counter = Counter()
+                for word, n in Counter(folded(text).split()).items():
+                    own.update({word[:letters]: n for letters in ENTRY_LETTERS if letters <= len(word)})
+                uses[label].update({entry: math.log2(1 + n) for entry, n in own.items()})
+                if label:
+                    documents.update(own.keys())
+            names = list(uses[0].keys() | uses[1].keys())
             if names:
-                yield pd.DataFrame({"entry": names, "harmless": [counts[0][n] for n in names],
-                                    "toxic": [counts[1][n] for n in names]})
+                yield pd.DataFrame({"entry": names, "harmless": [float(uses[0][n]) for n in names],
+                                    "toxic": [float(uses[1][n]) for n in names],
+                                    "documents": [documents[n] for n in names]})
 
-    return (sample.texts.mapInPandas(counted, "entry string, harmless long, toxic long")
-            .groupBy("entry").agg(F.sum("harmless").alias("harmless"), F.sum("toxic").alias("toxic")))
+    return (sample.texts.mapInPandas(counted, "entry string, harmless double, toxic double, documents long")
+            .groupBy("entry").agg(*[F.sum(c).alias(c) for c in ("harmless", "toxic", "documents")]))
 
 
-def _choose_entries(counts: list[tuple[str, int, int]], harmless: int, toxic: int) -> dict[str, float]:
+def _choose_entries(counts: list[tuple[str, float, float, int]], harmless: int, toxic: int) -> dict[str, float]:
     """The strongest of the entries that contain each other, longest first among equals."""
-    odds = {e: math.log((t + 0.5) / (toxic + 1)) - math.log((h + 0.5) / (harmless + 1)) for e, h, t in counts}
-    ranked = sorted(((t * odds[e], len(e), e) for e, _, t in counts if odds[e] >= MIN_LOG_ODDS), reverse=True)
+    odds = {e: math.log((t + 0.5) / (toxic + 1)) - math.log((h + 0.5) / (harmless + 1)) for e, h, t, _ in counts}
+    ranked = sorted(((n * odds[e], len(e), e) for e, _, _, n in counts
+                     if odds[e] >= MIN_LOG_ODDS and n * odds[e] >= MIN_EVIDENCE), reverse=True)
     chosen: dict[str, float] = {}
     beginnings: set[str] = set()
     for _, _, entry in ranked:
@@ -149,7 +169,7 @@ def learn_lexicon(sample: Sample | None, exceptions: tuple[str, ...] = ()) -> Le
     if sample is None:
         return Lexicon({}, given)
     sizes = {r["label"]: r["count"] for r in sample.texts.groupBy("label").count().collect()}
-    frequent = (_entry_counts(sample).where(F.col("toxic") >= MIN_TOXIC_DOCUMENTS)
+    frequent = (_entry_counts(sample).where(F.col("documents") >= MIN_TOXIC_DOCUMENTS)
                 .orderBy(F.desc(F.col("toxic") / (F.col("harmless") + 1)), "entry").limit(20 * MAX_ENTRIES))
     chosen = _choose_entries([tuple(r) for r in frequent.collect()], sizes[0], sizes[1])
     strongest = dict(sorted(chosen.items(), key=lambda x: -x[1])[:MAX_ENTRIES])
