@@ -407,3 +407,34 @@ def test_nearest_donors_without_comparing_all_rows(spark, monkeypatch):
             patch.setattr(knn, "_widest_full_column", lambda rows, columns: None)
             assert ranged == candidates()
     assert pairs[1600] < 6 * pairs[400]  # 16 times for all pairs
+
+
+def test_hidden_values_find_the_same_donors_by_groups_of_present_columns(spark, monkeypatch):
+    """Where every column has gaps, groups of donors in ranges give what one search of all rows gives."""
+    compared, kernel = spark.sparkContext.accumulator(0), knn._kernel
+
+    def counting(*args):
+        run = kernel(*args)
+
+        def counted(q, d):
+            compared.add(len(q) * len(d))
+            return run(q, d)
+
+        return counted
+
+    monkeypatch.setattr(knn, "_kernel", counting)
+    rng, pairs = np.random.default_rng(8), {}
+    for n in (300, 1200):
+        x = np.where(rng.random((n, 3)) < 0.2, np.nan, np.round(rng.normal(size=(n, 3)), 3))
+        frame = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in r]) for i, r in enumerate(x)],
+                                      "key long, a double, b double, c double")
+
+        def candidates(block):
+            found = knn.knn_candidates(frame, "key", list("abc"), list("abc"), 2, None, None, 30, block, leave_one_out=True)
+            return sorted(tuple(r) for r in found.select("qkey", "target", "rank", "dkey").collect())
+
+        before = compared.value
+        ranged = candidates(15)
+        pairs[n] = compared.value - before
+        assert ranged == candidates(100_000)
+    assert pairs[1200] < 10 * pairs[300]  # 16 times for all pairs
