@@ -37,11 +37,17 @@ class ContextKind(NamedTuple):
     kind: str
     pattern: re.Pattern[str]
     score: float
-    check: Callable[[str], bool] | None
+    #: How many characters of a match belong to the span, 0 for none; without it, all do.
+    length: Callable[[str], int] | None
     words: re.Pattern[str]
     word_score: float
 
 
+_WORD = re.compile(r"[A-Z0-9]+")
+#: Characters, without spaces, of the shortest account number in a country whose length is not known.
+SHORTEST_ACCOUNT = 12
+
+
 def luhn(digits: str) -> bool:
     values = [int(d) for d in reversed(digits)]
     return (sum(values[::2]) + sum(sum(divmod(2 * v, 10)) for v in values[1::2])) % 10 == 0
@@ -53,10 +59,32 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
 
 
+#: Characters of an account number, without spaces, by country.
+ACCOUNT_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+}.items() for country in countries.split()}
+
+
+def account_length(match: str) -> int:
+    """Characters of ``match`` up to the end of the account number it starts with, 0 without one.
+
+    Words and numbers after an account number can look like further groups of
+    it, so the country's length tells where it ends; if the check digits are
+    wrong there, the whole match is tried. For other countries they alone decide.
+    """
+    ends = {word.end() - match.count(" ", 0, word.end()): word.end() for word in _WORD.finditer(match)}
+    length = ACCOUNT_LENGTHS.get(match[:2])
+    tried = [length, max(ends)] if length else range(max(ends), SHORTEST_ACCOUNT - 1, -1)
+    return next((ends[n] for n in tried if n in ends and mod_97(match[:ends[n]])), 0)
+
+
 #: Characters before and after a span in which words count.
 CONTEXT = 40
 CONTEXT_KINDS = (
-    ContextKind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), 1.0, mod_97,
+    ContextKind("iban", re.compile(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b"), 1.0, account_length,
                 re.compile(r"\b(?:iban|account|konto|compte|cuenta)\b", re.I), 0.5),
     ContextKind("secret", re.compile(r"\b(?=[0-9A-Za-z]*[0-9])(?=[0-9A-Za-z]*[A-Za-z])[0-9A-Za-z]{24,128}\b"), 0.5, None,
                 re.compile(r"\b(?:token|secret|password|passwd|api[_ -]?key|access[_ -]?key)\b", re.I), 0.5),
@@ -123,12 +151,18 @@ def find_in_context(text: str, taken: list[Span]) -> list[Span]:
     if not _DIGIT.search(text):
         return spans
     for kind in CONTEXT_KINDS:
-        for found in kind.pattern.finditer(text):
+        at = 0
+        while found := kind.pattern.search(text, at):
             start, end = found.span()
+            if kind.length:
+                end = start + kind.length(found[0])
+            # what only looked like a span may hold the start of a real one
+            at = max(end, start + 1)
+            if end == start:
+                continue
             near = text[max(0, start - CONTEXT):start] + " " + text[end:end + CONTEXT]
             score = kind.score + kind.word_score * bool(kind.words.search(near))
-            if (kind.check is None or kind.check(found[0])) and score >= 1 and not any(
-                    s.start < end and start < s.end for s in (*taken, *spans)):
+            if score >= 1 and not any(s.start < end and start < s.end for s in (*taken, *spans)):
                 spans.append(Span(kind.kind, start, end))
     return spans
 

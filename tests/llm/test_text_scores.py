@@ -115,8 +115,18 @@ def test_checksums_and_context():
     assert pii.redact("write to me@example.com!") == "write to <email>!"
 
 
+def test_account_numbers_before_capitals_and_numbers():
+    # made-up account numbers and sentences
+    for account in ("AT61 1904 3002 3457 3201", "AT611904300234573201", "ES91 2100 0418 4502 0005 1332", "BE68 5390 0754 7034"):
+        for after in (" BIC", " EUR 20", " 2024", " PAID 2024 BIC", " BICOFABANK"):
+            assert pii.redact(f"to {account}{after}") == f"to <iban>{after}"
+    assert pii.redact("AT61 1904 3002 3457 3201 BE68 5390 0754 7034") == "<iban> <iban>"
+    assert pii.redact("REF AB12 2024 2025 ES91 2100 0418 4502 0005 1332 BIC") == "REF AB12 2024 2025 <iban> BIC"
+
+
 def test_long_runs_take_linear_time():
-    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, "+" * 300_000, "+1" + "(" * 300_000, "a1" * 150_000):
+    for text in ("a" * 300_000 + "@", "1" * 300_000, "1." * 150_000, "+" * 300_000, "+1" + "(" * 300_000, "a1" * 150_000,
+                 "AB12 " * 60_000):
         pii.redact(text)
 
 
