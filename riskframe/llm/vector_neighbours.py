@@ -1,16 +1,13 @@
-"""Near-duplicate vectors from a neighbour graph refined by NN-descent.
-
-Vectors of one label are lined up along random directions, where near ones
-tend to be close; each takes its best neighbours from its stretch of the line.
-Then neighbours of neighbours are compared until the lists no longer improve.
-A list full of links may be too short to hold them all, so it is enlarged to
-the whole group of vectors that its links connect, read in blocks. A sample of
-vectors compared with all others audits the result.
+"""Near-duplicate vectors by comparing all vectors of a label.
+
+No list of neighbours and no index is complete for links as wide as these, so
+every pair is compared: a label is dealt into blocks, and each pair of blocks
+is one matrix product. What leaves a pair of blocks is one row for each linked
+vector, however many links there are.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -24,17 +21,8 @@ from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
 
 MIN_COSINE = 0.93
-LIST_LENGTH = 10
-LINES = 4
-DIRECTIONS = 48
-#: Vectors compared with each other at once.
-STRETCH, BLOCK = 512, 2048
-MAX_ROUNDS = 6
-#: Vectors whose links are searched among all others, and the share of these links that must be in one group.
-AUDITED, MIN_RECALL = 256, 0.99
-SEED = 7
-
-PAIRS = "node long, other long, cosine double"
+#: Vectors in a block, and those of them whose cosines are held at once.
+BLOCK, STRIP = 8192, 1024
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -50,131 +38,71 @@ def _usable() -> Column:
     return F.coalesce(F.col("label").isNotNull() & finite & F.exists("vector", lambda x: x != 0), F.lit(False))
 
 
-def _ranges(nodes: DataFrame, copies: int) -> int:
-    """Partitions for a sorted table with ``copies`` rows a node: each much longer than a stretch, as its ends cut one."""
-    most = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return max(1, min(most, copies * nodes.count() // (8 * STRETCH)))
-
+def _near(left: np.ndarray, right: np.ndarray, min_cosine: float) -> np.ndarray:
+    """Whether each vector of ``left`` is linked with each of ``right``."""
+    near = np.empty((len(left), len(right)), bool)
+    for at in range(0, len(left), STRIP):
+        np.greater_equal(left[at:at + STRIP] @ right.T, min_cosine, out=near[at:at + STRIP])
+    return near
 
-def _best_pairs(nodes: np.ndarray, vectors: np.ndarray, least: np.ndarray) -> pd.DataFrame:
-    """For every vector its nearest ones with a cosine of ``least`` (one number each) or more."""
-    cosines = vectors @ vectors.T
-    np.fill_diagonal(cosines, -2)
-    few = min(LIST_LENGTH, len(nodes) - 1)
-    if few < 1:
-        return pd.DataFrame({"node": nodes[:0], "other": nodes[:0], "cosine": np.empty(0)})
-    best = np.argpartition(-cosines, few - 1, axis=1)[:, :few]
-    found = np.take_along_axis(cosines, best, axis=1)
-    row, column = np.nonzero(found >= least[:, None])
-    return pd.DataFrame({"node": nodes[row], "other": nodes[best[row, column]], "cosine": found[row, column]})
 
+def _linked_rows(near: np.ndarray, copies: np.ndarray) -> np.ndarray:
+    """How many rows each row of ``near`` is linked with, if its columns stand for ``copies`` rows."""
+    return np.concatenate([near[at:at + STRIP] @ copies for at in range(0, len(near), STRIP)])
 
-def _along_lines(nodes: DataFrame, seed: int, least: float) -> DataFrame:
-    """Pairs of vectors that are close on one of several random lines."""
 
-    def coded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, same in batch.groupby(batch["vector"].map(len)):
-                unit = _unit(same["vector"])
-                for line in range(LINES):
-                    directions = np.random.default_rng([seed, line]).normal(size=(unit.shape[1], DIRECTIONS))
-                    code = (unit @ directions > 0) @ (1 << np.arange(DIRECTIONS, dtype=np.int64))
-                    yield same.assign(line=line, size=unit.shape[1], code=code)
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, same in batch.groupby(["line", "label", "size"], sort=False):
-                for at in range(0, len(same), STRETCH):
-                    part = same.iloc[at:at + STRETCH]
-                    yield _best_pairs(part["node"].to_numpy(), _unit(part["vector"]), np.full(len(part), least))
+def _centres(near: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each row and each column of ``near`` one row that its links lead to, the same for all they connect; -1 without."""
+    of_row, of_column = (np.full(n, -1) for n in near.shape)
+    for start in np.flatnonzero(near.any(axis=1)):
+        rows = np.array([start]) if of_row[start] < 0 else np.empty(0, int)
+        while len(rows):
+            of_row[rows] = start
+            columns = np.flatnonzero(near[rows].any(axis=0) & (of_column < 0))
+            of_column[columns] = start
+            rows = np.flatnonzero(near[:, columns].any(axis=1) & (of_row < 0))
+    return of_row, of_column
 
-    order = ["line", "label", "size", "code", "node"]
-    lined = nodes.select("node", "label", "vector").mapInPandas(
-        coded, "node long, label long, vector array<double>, line int, size int, code long")
-    return lined.repartitionByRange(_ranges(nodes, LINES), *order).sortWithinPartitions(*order).mapInPandas(compared, PAIRS)
 
+def _links(nodes: DataFrame, min_cosine: float) -> DataFrame:
+    """``node, other, links``: for every pair of blocks the linked nodes, each with one that it is connected with.
 
-def _lists(pairs: DataFrame) -> DataFrame:
-    """The best ``LIST_LENGTH`` pairs of every node; what is collected is a few lists for each."""
-    ranked = F.sort_array(F.collect_set(F.struct("cosine", "other")), asc=False)
-    return (pairs.groupBy("node").agg(F.slice(ranked, 1, LIST_LENGTH).alias("list"))
-            .select("node", F.size("list").alias("length"), F.inline("list")).checkpoint())
-
-
-def _refine(lists: DataFrame, nodes: DataFrame, min_cosine: float, least: float) -> DataFrame:
-    """Pairs from neighbours of neighbours that are better than what the lists hold.
-
-    All neighbours of a node, in both directions, are compared with each
-    other. Lists full of links take no more here: they are enlarged later.
+    The pairs ``node, other`` connect what all links connect, and ``links``
+    adds up to the rows linked with a node.
     """
-    ends = (lists.groupBy("node").agg(F.min("cosine").alias("worst"), F.max("length").alias("length"))
-            .select("node", F.when(F.col("length") < LIST_LENGTH, least)
-                    .when(F.col("worst") >= min_cosine, 2.0).otherwise(F.col("worst")).alias("least")))
-    members = (lists.select(F.col("node").alias("middle"), F.col("other").alias("node"))
-               .unionByName(lists.select(F.col("other").alias("middle"), "node")).distinct())
-    known = nodes.select("node", "vector").join(ends, "node", "left").fillna(least, ["least"]).checkpoint()
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for _, same in batch.groupby("middle", sort=False):
-                for at in range(0, len(same), STRETCH):
-                    part = same.iloc[at:at + STRETCH]
-                    if len(part) > 1 and (part["least"] < 2).any():
-                        yield _best_pairs(part["node"].to_numpy(), _unit(part["vector"]), part["least"].to_numpy())
-
-    found = (members.join(known, "node").repartitionByRange(_ranges(nodes, LIST_LENGTH), "middle", "node")
-             .sortWithinPartitions("middle", "node").mapInPandas(compared, PAIRS))
-    return found.join(lists.select("node", "other"), ["node", "other"], "left_anti").select("node", "other", "cosine")
-
-
-def _audit(nodes: DataFrame, min_cosine: float, seed: int) -> DataFrame:
-    """All links of a bounded sample of nodes, found by comparing it with every vector."""
-    sample = nodes.select("node", "label", "vector").orderBy(F.xxhash64("node", F.lit(seed))).limit(AUDITED).toPandas()
-
-    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        sizes = sample["vector"].map(len)
-        for batch in batches:
-            for (label, size), same in batch.groupby([batch["label"], batch["vector"].map(len)]):
-                asked = sample[(sample["label"] == label) & (sizes == size)]
-                if len(asked):
-                    cosines = _unit(asked["vector"]) @ _unit(same["vector"]).T
-                    a, b = np.nonzero(cosines >= min_cosine)
-                    yield pd.DataFrame({"node": asked["node"].to_numpy()[a], "other": same["node"].to_numpy()[b],
-                                        "cosine": cosines[a, b]}).query("node != other")
-
-    return nodes.select("node", "label", "vector").mapInPandas(compared, PAIRS).checkpoint()
-
-
-def _link_counts(grouped: DataFrame, min_cosine: float) -> DataFrame:
-    """``node, links``: rows linked with each node inside its group, which is read in pairs of blocks."""
-    blocks = grouped.groupBy("component", "label", F.size("vector").alias("size")).agg(
-        F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks")).checkpoint()
-    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
-    dealt = grouped.join(blocks.select("component", "blocks"), "component").withColumn("block", own)
+    sized = nodes.select("node", "label", "vector", "copies", F.size("vector").alias("size"))
+    blocks = sized.groupBy("label", "size").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = sized.join(blocks, ["label", "size"]).withColumn(
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
         F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
-    rows = dealt.select("component", "node", "vector", "copies", "block", F.inline(cells))
-    keys = ["component", "low", "high"]
+    keys = ["label", "size", "low", "high"]
+    rows = dealt.select("label", "size", "node", "vector", "copies", "block", F.inline(cells))
 
-    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame, edges in whole_groups(batches, keys):
-            nodes, links = frame["node"].to_numpy(), np.zeros(len(frame), np.int64)
-            unit, copies = _unit(frame["vector"]), frame["copies"].to_numpy()
-            left = (frame["block"] == frame["low"]).to_numpy()
-            same = (frame["low"] == frame["high"]).to_numpy()
             for a, b in zip(edges, edges[1:], strict=False):
-                if same[a]:
-                    near = unit[a:b] @ unit[a:b].T >= min_cosine
+                cell = frame.iloc[a:b]
+                same = (cell["low"] == cell["high"]).all()
+                left = (cell["block"] == cell["low"]).to_numpy()
+                x, y = np.flatnonzero(left), np.flatnonzero(left if same else ~left)
+                if not len(x) or not len(y):
+                    continue
+                nodes, copies, unit = cell["node"].to_numpy(), cell["copies"].to_numpy(), _unit(cell["vector"])
+                near = _near(unit[x], unit[y], min_cosine)
+                if same:
                     np.fill_diagonal(near, False)
-                    links[a:b] = near @ copies[a:b]
-                else:
-                    x, y = a + np.flatnonzero(left[a:b]), a + np.flatnonzero(~left[a:b])
-                    near = unit[x] @ unit[y].T >= min_cosine
-                    links[x], links[y] = near @ copies[y], near.T @ copies[x]
-            yield pd.DataFrame({"node": nodes, "links": links})
+                # within one block, the rows have counted all links
+                counts = _linked_rows(near, copies[y]), _linked_rows(near.T, copies[x] * (not same))
+                for ends, centres, links in zip((x, y), _centres(near), counts, strict=True):
+                    linked = centres >= 0
+                    yield pd.DataFrame({"node": nodes[ends[linked]], "other": nodes[x[centres[linked]]],
+                                        "links": links[linked]})
 
-    return (rows.repartition(*keys).sortWithinPartitions(*keys).mapInPandas(counted, "node long, links long")
-            .groupBy("node").agg(F.sum("links").alias("links")))
+    # a number of its own, as partitions joined for their few bytes would leave the comparisons to few tasks
+    tasks = int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(tasks, *keys).sortWithinPartitions(*keys).mapInPandas(
+        compared, "node long, other long, links long")
 
 
 def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
@@ -187,10 +115,8 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     and vectors that are NULL, zero, or hold NULL or no finite number, have no
     links; vectors of different length are never linked.
 
-    The search is approximate: rounds are repeated on new lines until the
-    audited links are complete to ``MIN_RECALL``. Links inside a group are all
-    counted, which for a group of n different vectors takes n squared
-    comparisons, dealt over n / ``BLOCK`` squared tasks.
+    All pairs of different vectors of a label are compared. For n of them this
+    takes n squared comparisons and sends each vector to n / ``BLOCK`` tasks.
     """
     checkpoint_dir(vectors.sparkSession)
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("label").cast("long"),
@@ -198,24 +124,9 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
     nodes = (rows.where("usable").groupBy("label", "vector")
              .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
              .withColumn("node", F.monotonically_increasing_id()).checkpoint())
-    # neighbours further away than twice the angle of a link lie between no two linked vectors
-    least = math.cos(min(math.pi, 2 * math.acos(min_cosine)))
-    audited, pairs, recall, components = _audit(nodes, min_cosine, SEED), None, 0.0, None
-    for attempt in range(MAX_ROUNDS):
-        found = _along_lines(nodes, SEED + attempt, least)
-        lists = _lists(found if pairs is None else pairs.unionByName(found))
-        for _ in range(MAX_ROUNDS):
-            better = _refine(lists, nodes, min_cosine, least).checkpoint()
-            if better.isEmpty():
-                break
-            lists = _lists(lists.select("node", "other", "cosine").unionByName(better))
-        pairs = lists.select("node", "other", "cosine")
-        components = connected_components(pairs.where(F.col("cosine") >= min_cosine).select("node", "other"))
-        recall = _recall(audited, components)
-        if recall >= MIN_RECALL:
-            break
-    grouped = nodes.join(components, "node").checkpoint()
-    counts = _link_counts(grouped, min_cosine)
+    links = _links(nodes, min_cosine).checkpoint()
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    grouped = nodes.join(connected_components(links.select("node", "other")), "node").checkpoint()
     smallest = grouped.groupBy("component").agg(F.min("first_id").alias("smallest"))
     placed = (nodes.join(grouped.select("node", "component").join(smallest, "component"), "node", "left")
               .join(counts, "node", "left")
@@ -229,14 +140,6 @@ def near_duplicate_vectors(vectors: DataFrame, min_cosine: float = MIN_COSINE) -
         (F.col("vec_id") == component).alias("kept"))
 
 
-def _recall(audited: DataFrame, components: DataFrame) -> float:
-    """Share of the audited links whose two ends are in one group."""
-    ends = (audited.join(components, "node", "left").withColumnRenamed("component", "a").drop("node")
-            .join(components.withColumnRenamed("node", "other"), "other", "left"))
-    found = ends.agg(F.avg((F.coalesce(F.col("a") == F.col("component"), F.lit(False))).cast("double"))).first()[0]
-    return 1.0 if found is None else found
-
-
 def group_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and groups of all embeddings."""
     return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))

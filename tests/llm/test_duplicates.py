@@ -76,3 +76,14 @@ def test_vectors(spark, monkeypatch):
     expected = components(range(len(rows)), lambda a, b: near[a, b])
     assert {i: r["component_id"] for i, r in found.items()} == expected
     assert [found[i]["n_links"] for i in range(len(rows))] == (near.sum(axis=1) - 1).tolist()
+
+
+def test_groups_linked_across(spark):
+    """Each vector has more and nearer neighbours in its own group than in the other."""
+    rng = np.random.default_rng(5)
+    shift = np.sqrt(1 / 0.935**2 - 1)
+    groups = [np.eye(32)[0] + at * np.eye(32)[1] + 0.001 * rng.normal(size=(25, 32)) for at in (0, shift)]
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate(groups))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_neighbours.near_duplicate_vectors(frame).collect()
+    assert {(r["n_links"], r["component_id"]) for r in found} == {(49, 0)}
