@@ -87,3 +87,16 @@ def test_groups_linked_across(spark):
     frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
     found = vector_neighbours.near_duplicate_vectors(frame).collect()
     assert {(r["n_links"], r["component_id"]) for r in found} == {(49, 0)}
+
+
+def test_pairs_among_many_vectors(spark):
+    """Every vector has one link, and thousands of others are further away."""
+    rng = np.random.default_rng(6)
+    first, aside = rng.normal(size=(2, 10_000, 64))
+    first /= np.linalg.norm(first, axis=1, keepdims=True)
+    aside -= (aside * first).sum(axis=1, keepdims=True) * first
+    second = 0.935 * first + np.sqrt(1 - 0.935**2) * aside / np.linalg.norm(aside, axis=1, keepdims=True)
+    rows = [(i, v.tolist(), 1) for i, v in enumerate(np.concatenate([first, second]))]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")
+    found = vector_neighbours.near_duplicate_vectors(frame).collect()
+    assert [r for r in found if (r["n_links"], r["component_id"]) != (1, r["vec_id"] % 10_000)] == []
