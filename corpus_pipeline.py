@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Places of the documents' token pieces in training sequences."""
-    return packing.pack_texts(docs, read_vocabulary(tokenizer_path()))
+    """The documents' token pieces with their ids and places in training sequences."""
+    return packing.pack_texts(docs, read_vocabulary(tokenizer_path()), keep_ids=True)
 
 
 STAGES = [

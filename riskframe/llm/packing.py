@@ -199,11 +199,16 @@ def _placed(ranked: DataFrame, matches: DataFrame, ranks: list[DataFrame], size:
                            .select(*columns, "sequence_id", "offset"))
 
 
-def pack_texts(docs: DataFrame, vocabulary: dict[bytes, int]) -> DataFrame:
-    """Places of all pieces of ``docs`` (doc_id, text) in sequences of ``SEQUENCE_TOKENS``."""
+def pack_texts(docs: DataFrame, vocabulary: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+    """Places of all pieces of ``docs`` (doc_id, text) in sequences of ``SEQUENCE_TOKENS``, with their token ``ids`` if kept."""
     checkpoint_dir(docs.sparkSession)
+    pieces = token_pieces(docs, vocabulary, keep_ids=keep_ids)
     # ranking reads the pieces twice, encoding is the costly part
-    return pack(token_pieces(docs, vocabulary).checkpoint())
+    if not keep_ids:
+        return pack(pieces.checkpoint())
+    # the ids are most of the data, so they wait until their places are known
+    keyed = pieces.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    return pack(keyed.drop("ids")).join(keyed.select("row", "ids"), "row").drop("row")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

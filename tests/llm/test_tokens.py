@@ -98,3 +98,14 @@ def test_pipeline(spark, corpus, texts):
     packed = corpus_pipeline.run(spark, corpus).toPandas()
     assert set(packed["doc_id"]) <= set(texts)
     assert packed.groupby("sequence_id")["length"].sum().max() <= packing.SEQUENCE_TOKENS
+
+
+def test_packed_sequences_hold_their_tokens(spark, vocabulary):
+    texts = ["one two three " * n for n in (1, 40, 900, 40)] + [None]
+    # two documents are copies of each other, and ids repeat
+    docs = spark.createDataFrame([(n % 2, text) for n, text in enumerate(texts)], "doc_id long, text string")
+    rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
+    encoding = tokens.encoder(vocabulary)
+    expected = [i for text in texts for i in [*encoding.encode_ordinary(text or ""), packing.END_OF_DOCUMENT]]
+    assert sorted(i for r in rows for i in r["ids"]) == sorted(expected)
+    assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
