@@ -19,11 +19,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskframe.llm.tokens import encoder, read_vocabulary, tokenizer_path
+from riskframe.llm.batches import SLICE_BYTES, text_slices
+from riskframe.llm.tokens import Encoder, Vocabulary, read_vocabulary, tokenizer_path
 from riskframe.operators.ranking import cumulative_before
 from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
@@ -51,31 +52,39 @@ class Match(NamedTuple):
 MATCH_TYPE = "round int, length int, first long, last long, each long, room int, first_gap long"
 
 
-def token_pieces(docs: DataFrame, vocabulary: dict[bytes, int], sequence_tokens: int = SEQUENCE_TOKENS,
-                 end: int = END_OF_DOCUMENT, keep_ids: bool = False) -> DataFrame:
+def token_pieces(docs: DataFrame, vocabulary: Vocabulary, sequence_tokens: int = SEQUENCE_TOKENS,
+                 end: int = END_OF_DOCUMENT, keep_ids: bool = False, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32`` (and ``ids``) of every document's pieces.
 
     A document is its tokens and the id ``end``. If it is longer than a
     sequence it is cut into pieces of full length, the first of which may be
-    shorter. A NULL text counts as empty: a piece with the end alone.
+    shorter. A NULL text counts as empty: a piece with the end alone. A task
+    holds the tokens of ``slice_bytes`` of text, or of one longer document.
     """
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoding = encoder(vocabulary)
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
-                ids = np.array([*encoding.encode_ordinary(text or ""), end], np.uint32)
-                short = len(ids) % sequence_tokens
-                edges = [0, *range(short or sequence_tokens, len(ids) + 1, sequence_tokens)]
-                for i, (a, b) in enumerate(zip(edges, edges[1:], strict=False)):
-                    raw = ids[a:b].astype("<u4").tobytes()
-                    rows.append((doc_id, i, a, b - a, zlib.crc32(raw), *([ids[a:b].astype(np.int32)] * keep_ids)))
-            yield pd.DataFrame(rows, columns=names)
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(vocabulary)
+        for part in text_slices(batches, slice_bytes):
+            ids = [np.append(encoder.encode(text or ""), np.uint32(end)) for text in part["text"].to_pylist()]
+            sizes = np.array([len(own) for own in ids])
+            counts = -(-sizes // sequence_tokens)
+            row = np.repeat(np.arange(len(ids)), counts)
+            piece = np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts)
+            # the pieces after the first are full, so they are measured from the end
+            ends = sizes[row] - (counts[row] - 1 - piece) * sequence_tokens
+            starts = np.maximum(ends - sequence_tokens, 0)
+            flat, before = np.concatenate(ids).astype("<u4"), np.cumsum(sizes) - sizes
+            edges = np.append(before[row] + starts, len(flat))
+            crcs = [zlib.crc32(flat[a:b]) for a, b in zip(edges, edges[1:], strict=False)]
+            columns = [part["doc_id"].take(pa.array(row)), pa.array(piece, pa.int32()), pa.array(starts, pa.int64()),
+                       pa.array(ends - starts, pa.int64()), pa.array(crcs, pa.int64())]
+            if keep_ids:
+                columns.append(pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(flat.view(np.int32))))
+            yield pa.RecordBatch.from_arrays(columns, names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * keep_ids
     kinds = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<int>" * keep_ids
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(cut, kinds)
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(cut, kinds)
 
 
 def _sweep(number: int, waiting: np.ndarray, taken: np.ndarray, gaps: np.ndarray, next_id: int) -> list[Match]:
@@ -199,7 +208,7 @@ def _placed(ranked: DataFrame, matches: DataFrame, ranks: list[DataFrame], size:
                            .select(*columns, "sequence_id", "offset"))
 
 
-def pack_texts(docs: DataFrame, vocabulary: dict[bytes, int], keep_ids: bool = False) -> DataFrame:
+def pack_texts(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False) -> DataFrame:
     """Places of all pieces of ``docs`` (doc_id, text) in sequences of ``SEQUENCE_TOKENS``, with their token ``ids`` if kept."""
     checkpoint_dir(docs.sparkSession)
     pieces = token_pieces(docs, vocabulary, keep_ids=keep_ids)

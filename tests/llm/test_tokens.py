@@ -34,6 +34,26 @@ def ids(texts):
     return {doc_id: [*e.ids, packing.END_OF_DOCUMENT] for doc_id, e in zip(texts, encoded, strict=True)}
 
 
+@pytest.mark.parametrize("text", [
+    "one <|endoftext|>two", "<|endoftext|>", " " * 2_000_000, "\n" * 2_000_000, "a" * 2_000_000,
+    "a" + " " * 200_000 + "b\n" + "\n" * 200_000 + "c" + " \t" * 200_000 + "<|endoftext|> d"], ids=range(6))
+def test_long_and_special_texts(vocabulary, text):
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
+    for plain in (False, True):
+        tokenizer.encode_special_tokens = plain
+        expected = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.array_equal(tokens.Encoder(vocabulary, plain).encode(text), expected)
+
+
+@pytest.mark.parametrize("slice_bytes", [1, 700, 1 << 30])
+def test_pieces_do_not_depend_on_slices(spark, corpus, vocabulary, ids, slice_bytes):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    pieces = packing.token_pieces(docs, vocabulary, 100, keep_ids=True, slice_bytes=slice_bytes).toPandas()
+    assert (pieces["ids"].map(len) == pieces["length"]).all()
+    for doc_id, own in pieces.groupby("doc_id"):
+        assert np.array_equal(np.concatenate(own["ids"].tolist()), ids[doc_id])
+
+
 def test_packing(spark, corpus, ids):
     pieces = packing.pack_documents(spark, corpus).toPandas().sort_values(["doc_id", "piece"])
     size = packing.SEQUENCE_TOKENS
@@ -105,7 +125,7 @@ def test_packed_sequences_hold_their_tokens(spark, vocabulary):
     # two documents are copies of each other, and ids repeat
     docs = spark.createDataFrame([(n % 2, text) for n, text in enumerate(texts)], "doc_id long, text string")
     rows = corpus_pipeline.pack_sequences(spark, docs, "").collect()
-    encoding = tokens.encoder(vocabulary)
-    expected = [i for text in texts for i in [*encoding.encode_ordinary(text or ""), packing.END_OF_DOCUMENT]]
+    encoder = tokens.Encoder(vocabulary)
+    expected = [i for text in texts for i in [*encoder.encode(text or ""), packing.END_OF_DOCUMENT]]
     assert sorted(i for r in rows for i in r["ids"]) == sorted(expected)
     assert all(zlib.crc32(np.array(r["ids"], "<u4").tobytes()) == r["ids_crc32"] for r in rows)
