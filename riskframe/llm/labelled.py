@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskframe.session import checkpoint_dir
@@ -17,7 +17,7 @@ def fold(doc_id: Column, folds: int) -> Column:
 
 
 class Sample(NamedTuple):
-    """Texts for training (``text, label``) and how many labelled rows each of them stands for."""
+    """Texts for training (``text, label``, and ``half``: 0 or 1) and how many labelled rows each of them stands for."""
 
     texts: DataFrame
     weights: dict[int, float]
@@ -28,7 +28,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
 
     ``labels`` holds doc_id and the column ``label`` (0, 1, or NULL for rows to
     leave out), already without the rows that are held out. The bound makes
-    the id list small enough to broadcast. None if a class has no text.
+    the id list small enough to broadcast. A repeated id counts once, with its
+    smallest text. Each class is dealt to both halves in turn. None if a class
+    has no text.
     """
     checkpoint_dir(docs.sparkSession)
     known = (labels.where(F.col("doc_id").isNotNull() & F.col(label).isin(0, 1))
@@ -37,7 +39,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, per_class: i
               for value in (0, 1)]
     texts = (docs.select("doc_id", F.coalesce(F.col("text"), F.lit("")).alias("text"))
              .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
-             .select("text", "label").checkpoint())
+             .groupBy("doc_id", "label").agg(F.min("text").alias("text")))
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(F.xxhash64("text"), "doc_id"))
+    texts = texts.select("text", "label", (turn % 2).alias("half")).checkpoint()
     all_rows = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
     taken = {r["label"]: r["count"] for r in texts.groupBy("label").count().collect()}
     if len(taken) < 2:

@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from riskframe.llm.rows import numbered
 from riskframe.operators.ranking import cumulative_before
 from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
@@ -65,15 +66,21 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTA
     follows from ``seed``, so reruns agree. NULL sources form one source,
     NULL texts have size 0; repeated rows are documents of their own.
     """
+    return _mixed(docs.select("doc_id", "source", "text"), weights, total, most, seed)
+
+
+def _mixed(docs: DataFrame, weights: Sequence[float], total: float, most: float, seed: int) -> DataFrame:
+    """The result of ``mix`` with all columns of ``docs`` but the text."""
     checkpoint_dir(docs.sparkSession)
-    sized = docs.select("doc_id", "source", word_count(F.col("text")).alias("size")).checkpoint()
+    own = [c for c in docs.columns if c not in ("source", "text")]
+    sized = docs.select(*own, "source", word_count(F.col("text")).alias("size")).checkpoint()
     targets = source_targets(sized, weights, total, most).checkpoint()
     of_source = targets.withColumnRenamed("source", "named")
     placed = sized.join(of_source, sized["source"].eqNullSafe(of_source["named"])).drop("named")
-    lined_up = cumulative_before(placed, ["place"], ["size", "doc_id"], None, "before").checkpoint()
+    lined_up = cumulative_before(placed, ["place"], ["size", *own], None, "before").checkpoint()
     copied = lined_up.join(_offsets(lined_up, seed), "place").withColumn("copies", _copies(F.col("offset")))
     return copied.select(
-        "doc_id", "source", "size", F.col("source_size").cast("long").alias("source_size"), "target", "copies",
+        *own, "source", "size", F.col("source_size").cast("long").alias("source_size"), "target", "copies",
         (F.col("copies") * F.col("size")).alias("taken"))
 
 
@@ -101,14 +108,10 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", "size", "source_size", "target", "taken", "copies")
 
 
-def take_mix(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in the mix, each as often as it is taken.
-
-    Rows that share their doc_id are taken equally often: their mean number
-    of copies, rounded.
-    """
-    copies = (mix(docs).groupBy("doc_id").agg(F.round(F.avg("copies")).cast("int").alias("copies"))
-              .where("copies > 0").select(F.col("doc_id").alias("taken_id"), "copies"))
-    row = F.struct(*[docs[c] for c in docs.columns])
-    return (docs.join(copies, docs["doc_id"].eqNullSafe(copies["taken_id"]))
-            .select(row.alias("row"), F.explode(F.array_repeat(F.lit(0), copies["copies"]))).select("row.*"))
+def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, most: float = MOST,
+             seed: int = SEED) -> DataFrame:
+    """The rows of ``docs`` in the mix, each as often as it is taken."""
+    rows = numbered(docs)
+    copies = (_mixed(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, total, most, seed)
+              .where("copies > 0").select("row", F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("copies")))
+    return rows.join(copies, "row").select("doc", F.explode("copies")).select("doc.*")

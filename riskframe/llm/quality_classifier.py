@@ -14,7 +14,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import zstandard
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskframe.llm.labelled import Logistic, fit_logistic, fold, labelled_sample
@@ -27,8 +27,6 @@ GOOD_FROM = 0.3
 DICTIONARY_BYTES = 110_000
 #: Bytes compressed at once, so that in long texts the dictionary still counts, not the text before.
 CHUNK_BYTES = 1024
-#: Pieces of a training text, spread evenly over it.
-PIECES = 4
 LEVEL = 3
 
 
@@ -57,24 +55,22 @@ def _sizes(texts: pd.Series, good: zstandard.ZstdCompressor, bad: zstandard.Zstd
     for i, text in enumerate(texts):
         raw = (text or "").encode()
         if raw:
-            chunks = [raw[at:at + CHUNK_BYTES] for at in range(0, len(raw), CHUNK_BYTES)]
+            chunks = _chunks(raw)
             sizes = [sum(len(c.compress(chunk)) for chunk in chunks) for c in (good, bad)]
             rows[i] = (sizes[1] - sizes[0]) / len(raw), min(sizes) / len(raw)
     return rows
 
 
-def _pieces(text: str) -> list[bytes]:
-    raw = text.encode()
-    step = max(CHUNK_BYTES, len(raw) // PIECES)
-    return [raw[at:at + CHUNK_BYTES] for at in range(0, len(raw), step)]
+def _chunks(raw: bytes) -> list[bytes]:
+    return [raw[at:at + CHUNK_BYTES] for at in range(0, len(raw), CHUNK_BYTES)]
 
 
-def _dictionary(pieces: list[bytes]) -> bytes:
+def _dictionary(texts: list[bytes]) -> bytes:
     """A trained dictionary, or the texts themselves where they are too few to train one."""
     try:
-        return zstandard.train_dictionary(DICTIONARY_BYTES, pieces).as_bytes()
+        return zstandard.train_dictionary(DICTIONARY_BYTES, [chunk for raw in texts for chunk in _chunks(raw)]).as_bytes()
     except zstandard.ZstdError:
-        return b"".join(pieces)[-DICTIONARY_BYTES:] or b" " * 8
+        return b"".join(texts) or b" " * 8
 
 
 def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
@@ -88,21 +84,18 @@ def train(docs: DataFrame, labels: DataFrame) -> Classifier | None:
     if sample is None:
         return None
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"pieces": batch["text"].map(_pieces), "label": batch["label"]})
-
-    for_dictionary = F.pmod(F.xxhash64("text"), F.lit(2)) == 0
-    rows = sample.texts.where(for_dictionary).mapInPandas(cut, "pieces array<binary>, label int").collect()
-    good, bad = (_dictionary([bytes(p) for r in rows if r["label"] == label for p in r["pieces"]])
-                 for label in (1, 0))
+    rows = sample.texts.where("half = 1").select("text", "label").collect()
+    good, bad = (_dictionary([r["text"].encode() for r in rows if r["label"] == label]) for label in (1, 0))
 
     def measured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             x = size_features(batch["text"], good, bad)
             yield pd.DataFrame({"difference": x[:, 0], "size": x[:, 1], "label": batch["label"]})
 
-    rows = sample.texts.where(~for_dictionary).mapInPandas(
+    # a class with one text has it in both uses
+    alone = F.count("*").over(Window.partitionBy("label")) == 1
+    others = sample.texts.withColumn("alone", alone).where("half = 0 or alone").drop("alone")
+    rows = others.mapInPandas(
         measured, "difference double, size double, label int").collect()
     data = np.array([tuple(r) for r in rows], float).reshape(-1, 3)
     weight = np.where(data[:, 2] == 1, sample.weights[1], sample.weights[0])

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import whole_groups
 from riskframe.llm.graph import connected_components
+from riskframe.llm.rows import numbered
 from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
 
@@ -62,15 +63,15 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
-    """``doc_id, bits`` (the fingerprint as a signed long) of every row."""
+    """``bits`` (the fingerprint as a signed long) of every row's ``text``, and its other columns."""
 
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             bits = np.fromiter((fingerprint(t, shingle_words) for t in batch["text"]), np.uint64, len(batch))
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "bits": bits.view(np.int64)})
+            yield batch.drop(columns="text").assign(bits=bits.view(np.int64))
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInPandas(
-        hashed, "doc_id long, bits long")
+    kinds = [f"`{name}` {kind}" for name, kind in docs.dtypes if name != "text"]
+    return docs.withColumn("text", F.col("text").cast("string")).mapInPandas(hashed, ", ".join([*kinds, "bits long"]))
 
 
 def segments(distance: int) -> list[tuple[int, int]]:
@@ -185,6 +186,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     fingerprint; a group of only such rows has component NULL. A repeated
     doc_id with different texts belongs to several groups, once each.
     """
+    return _grouped(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words, distance).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def _grouped(docs: DataFrame, shingle_words: int, distance: int) -> DataFrame:
+    """``docs`` with ``bits`` instead of text, ``component`` (a number for each group) and its smallest doc_id."""
     checkpoint_dir(docs.sparkSession)
     hashed = fingerprints(docs, shingle_words).checkpoint()
     distinct = hashed.groupBy("bits").agg(F.min("doc_id").alias("first_id")).checkpoint()
@@ -192,9 +199,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     placed = distinct.join(components, distinct["bits"] == components["node"], "left").select(
         "bits", "first_id", F.coalesce("component", "bits").alias("component"))
     smallest = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    groups = placed.join(smallest, "component").select("bits", "component_id").checkpoint()
-    return hashed.join(groups, "bits").select(
-        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id")
+    return hashed.join(placed.join(smallest, "component").drop("first_id").checkpoint(), "bits")
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,14 +207,15 @@ def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicates(read_table(spark, data_dir, "documents"))
 
 
-def keep_one_per_group(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay when one document of each near-duplicate group does.
+def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+                       distance: int = MAX_BIT_DISTANCE) -> DataFrame:
+    """The rows of ``docs`` that stay when one row of each near-duplicate group does.
 
-    The document with the smallest doc_id stays, once if it is repeated. Rows
-    without doc_id cannot be told apart by it and stay.
+    It is the one with the smallest doc_id, if one has an id. Different texts
+    stay, also if they share an id or have none.
     """
-    kept = (near_duplicates(docs).where(F.col("doc_id") == F.col("component_id"))
-            .select(F.col("doc_id").alias("kept_id")).distinct())
-    named = docs.where(F.col("doc_id").isNotNull())
-    return (named.join(kept, named["doc_id"] == kept["kept_id"], "left_semi").dropDuplicates(["doc_id"])
-            .unionByName(docs.where(F.col("doc_id").isNull())))
+    rows = numbered(docs)
+    found = _grouped(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text"), shingle_words, distance)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
+    kept = found.groupBy("component").agg(first.alias("first")).select("first.row")
+    return rows.join(kept, "row", "left_semi").select("doc.*")

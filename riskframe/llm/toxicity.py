@@ -37,8 +37,8 @@ MIN_TOXIC_DOCUMENTS = 4
 MIN_LOG_ODDS = 2.5
 #: Log odds times toxic documents that an entry needs; less comes about by chance among so many beginnings.
 MIN_EVIDENCE = 15
-MAX_ENTRIES = 5000
 MIN_EXCEPTION_DOCUMENTS = 3
+EXCEPTION_WORDS = 3
 #: Words added to a text's length, so that one hit in a short text is no certainty.
 LENGTH_OFFSET = 10
 
@@ -146,16 +146,18 @@ def _entry_counts(sample: Sample) -> DataFrame:
             .groupBy("entry").agg(*[F.sum(c).alias(c) for c in ("harmless", "toxic", "documents")]))
 
 
-def _choose_entries(counts: list[tuple[str, float, float, int]], harmless: int, toxic: int) -> dict[str, float]:
+def _choose_entries(counts: DataFrame, harmless: int, toxic: int) -> dict[str, float]:
     """The strongest of the entries that contain each other, longest first among equals."""
-    odds = {e: math.log((t + 0.5) / (toxic + 1)) - math.log((h + 0.5) / (harmless + 1)) for e, h, t, _ in counts}
-    ranked = sorted(((n * odds[e], len(e), e) for e, _, _, n in counts
-                     if odds[e] >= MIN_LOG_ODDS and n * odds[e] >= MIN_EVIDENCE), reverse=True)
+    odds = F.log((F.col("toxic") + 0.5) / (toxic + 1)) - F.log((F.col("harmless") + 0.5) / (harmless + 1))
+    evidence = F.col("documents") * F.col("odds")
+    found = (counts.where(F.col("documents") >= MIN_TOXIC_DOCUMENTS).withColumn("odds", odds)
+             .where((F.col("odds") >= MIN_LOG_ODDS) & (evidence >= MIN_EVIDENCE))
+             .select(evidence.alias("evidence"), "entry", "odds").collect())
     chosen: dict[str, float] = {}
     beginnings: set[str] = set()
-    for _, _, entry in ranked:
+    for _, _, entry, weight in sorted(((r["evidence"], len(r["entry"]), r["entry"], r["odds"]) for r in found), reverse=True):
         if entry not in beginnings and not any(entry[:n] in chosen for n in range(1, len(entry))):
-            chosen[entry] = odds[entry]
+            chosen[entry] = weight
             beginnings.update(entry[:n] for n in range(1, len(entry)))
     return chosen
 
@@ -169,11 +171,8 @@ def learn_lexicon(sample: Sample | None, exceptions: tuple[str, ...] = ()) -> Le
     if sample is None:
         return Lexicon({}, given)
     sizes = {r["label"]: r["count"] for r in sample.texts.groupBy("label").count().collect()}
-    frequent = (_entry_counts(sample).where(F.col("documents") >= MIN_TOXIC_DOCUMENTS)
-                .orderBy(F.desc(F.col("toxic") / (F.col("harmless") + 1)), "entry").limit(20 * MAX_ENTRIES))
-    chosen = _choose_entries([tuple(r) for r in frequent.collect()], sizes[0], sizes[1])
-    strongest = dict(sorted(chosen.items(), key=lambda x: -x[1])[:MAX_ENTRIES])
-    lexicon = Lexicon(strongest, (*given, *_harmless_words(sample, strongest)))
+    chosen = _choose_entries(_entry_counts(sample), sizes[0], sizes[1])
+    lexicon = Lexicon(chosen, (*given, *_harmless_phrases(sample, chosen)))
     rows = sample.texts.mapInPandas(_measured(lexicon), "density double, any_hit double, label int").collect()
     data = np.array([tuple(r) for r in rows])
     weight = np.where(data[:, 2] == 1, sample.weights[1], sample.weights[0])
@@ -190,27 +189,37 @@ def _measured(lexicon: Lexicon) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     return measured
 
 
-def _harmless_words(sample: Sample, entries: dict[str, float]) -> list[str]:
-    """Whole words that begin with an entry and occur in several harmless documents but in no toxic one."""
+def _harmless_phrases(sample: Sample, entries: dict[str, float]) -> list[str]:
+    """Phrases around words that begin with an entry, found in several harmless documents but in no toxic one.
+
+    They have up to ``EXCEPTION_WORDS`` words; a longer phrase is left out if a shorter one inside it will do.
+    """
     lexicon = Lexicon(entries, ())
 
     def matched(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         automaton = _automaton(lexicon)
         for batch in batches:
-            words, labels = [], []
+            phrases, labels = [], []
             for text, label in zip(batch["text"], batch["label"], strict=True):
                 plain = folded(text)
-                own = {plain[s:].split(" ", 1)[0] for s, _ in hits(plain, automaton)}
-                words += own
+                words, own = plain.split(), set()
+                for at in {plain.count(" ", 0, start) - plain.startswith(" ") for start, _ in hits(plain, automaton)}:
+                    own |= {" ".join(words[a:b]) for a in range(max(0, at - EXCEPTION_WORDS + 1), at + 1)
+                            for b in range(at + 1, min(a + EXCEPTION_WORDS, len(words)) + 1)}
+                phrases += own
                 labels += [label] * len(own)
-            if words:
-                yield pd.DataFrame({"word": words, "label": labels})
+            if phrases:
+                yield pd.DataFrame({"phrase": phrases, "label": labels})
 
-    found = (sample.texts.mapInPandas(matched, "word string, label int").groupBy("word")
+    found = (sample.texts.mapInPandas(matched, "phrase string, label int").groupBy("phrase")
              .agg(F.sum("label").alias("toxic"), F.count("*").alias("documents"))
-             .where((F.col("toxic") == 0) & (F.col("documents") >= MIN_EXCEPTION_DOCUMENTS))
-             .orderBy(F.desc("documents"), "word").limit(MAX_ENTRIES))
-    return [r["word"] for r in found.collect()]
+             .where((F.col("toxic") == 0) & (F.col("documents") >= MIN_EXCEPTION_DOCUMENTS)))
+    chosen: set[str] = set()
+    for words in sorted((r["phrase"].split(" ") for r in found.collect()), key=len):
+        inside = (" ".join(words[a:b]) for a in range(len(words)) for b in range(a + 1, len(words) + 1))
+        if chosen.isdisjoint(inside):
+            chosen.add(" ".join(words))
+    return sorted(chosen)
 
 
 def toxicity(text: Column, lexicon: Lexicon) -> Column:

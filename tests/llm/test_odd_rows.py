@@ -79,3 +79,25 @@ def test_vectors_that_cannot_be_compared(spark):
     linked = [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False)]
     assert [tuple(r) for r in found] == linked + [(i, 0, i, True) for i in range(3, 12)]
     assert vector_neighbours.near_duplicate_vectors(vectors.limit(0)).count() == 0
+
+
+def test_texts_without_an_id_of_their_own(spark):
+    rows = [(None, f"text number {i} of source {i % 2} {i * 7919}", "ab"[i % 2]) for i in range(300)]
+    rows += [(5, "one text of many words", "a"), (5, "quite another text with more words", "a"), (5, "one text of many words", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").withColumn("row", F.lit(1))
+    kept = [tuple(r) for r in simhash.keep_one_per_group(docs, distance=1).select("doc_id", "text", "source").collect()]
+    assert sorted(kept, key=repr) == sorted(set(rows), key=repr)
+    taken = mixing.take_mix(docs, weights=(1.0, 1.0), total=0.5)
+    assert taken.columns == docs.columns
+    words = {r["source"]: r["words"] for r in taken.groupBy("source").agg(F.sum(mixing.word_count(F.col("text"))).alias("words")).collect()}
+    half = sum(len(text.split()) for _, text, _ in rows) / 4
+    assert all(abs(words[source] - half) < 10 for source in "ab")
+
+
+def test_few_labelled_texts(spark):
+    docs = spark.createDataFrame([(i, "good words " * 9 if i % 2 else "bad bad " * 9) for i in range(4)], "doc_id long, text string")
+    for ids in ([0, 1], [0, 1, 2, 3], [0, 2, 3]):
+        labels = spark.createDataFrame([(i, i % 2, 0) for i in ids], LABELS)
+        classifier = quality_classifier.train(docs.unionByName(docs), labels)
+        scores = [r[0] for r in docs.select(quality_classifier.quality(F.col("text"), classifier)).collect()]
+        assert all(0 <= score <= 1 for score in scores)

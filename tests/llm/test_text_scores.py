@@ -37,6 +37,18 @@ def test_disguised_words_and_exceptions():
         assert toxicity.hits(toxicity.folded(text), automaton) == [], text
 
 
+def test_phrases_that_excuse_a_word_are_learned(spark):
+    # made-up texts; "grumble" stands for a word of abuse, which the name of an insect holds too
+    insult, insect = "you grumble so much number {}", "look at the grumble bee number {}"
+    rows = [(i, (insult if i % 2 else insect if i % 10 == 0 else "a harmless text number {}").format(i), i % 2) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.learn_lexicon(labelled.labelled_sample(docs.drop("toxic"), docs.drop("text"), "toxic", 500))
+    assert "grumble" not in lexicon.exceptions
+    automaton = toxicity._automaton(lexicon)
+    assert toxicity.hits(toxicity.folded("see the grumble bee fly"), automaton) == []
+    assert toxicity.hits(toxicity.folded("see you grumble on"), automaton) != []
+
+
 def test_labelled_texts_without_words(spark):
     docs = spark.createDataFrame([(i, " " * i) for i in range(20)], "doc_id long, text string")
     labels = spark.createDataFrame([(i, i % 2) for i in range(20)], "doc_id long, toxic int")

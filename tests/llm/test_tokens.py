@@ -120,6 +120,28 @@ def test_pipeline(spark, corpus, texts):
     assert packed.groupby("sequence_id")["length"].sum().max() <= packing.SEQUENCE_TOKENS
 
 
+def test_pipeline_keeps_out_what_it_should(spark, vocabulary, tmp_path):
+    # texts, insult and address are made up for the test
+    random = np.random.default_rng(5)
+    letters = list("abcdefghijklmnopqrstuvwxyz")
+    texts = [" ".join("".join(random.choice(letters, 8)) for _ in range(60)) for _ in range(80)]
+    toxic = [f"{text} vilewretch {text[:50]} vilewretch" for text in texts[40:]]
+    texts = texts[:40] + toxic
+    copy = texts[7] + " "
+    private = f"{texts[8]} write to jane.roe@example.org {texts[9]}"
+    rows = [(i, text, "a") for i, text in enumerate([*texts, copy, private])]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(i, 1, int(i >= 40)) for i in range(80)], "doc_id long, quality int, toxic int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    packed = corpus_pipeline.run(spark, str(tmp_path)).orderBy("doc_id", "piece").collect()
+    token_bytes = vocabulary.token_bytes()
+    written = b"".join(token_bytes[i] for r in packed for i in r["ids"]).decode()
+    assert "vilewretch" not in written
+    assert "jane.roe" not in written
+    found = {r["doc_id"] for r in packed}
+    assert found == {*range(40), 81}  # 80 is a copy of 7
+
+
 def test_packed_sequences_hold_their_tokens(spark, vocabulary):
     texts = ["one two three " * n for n in (1, 40, 900, 40)] + [None]
     # two documents are copies of each other, and ids repeat
