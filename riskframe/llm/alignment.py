@@ -11,7 +11,6 @@ links of a text are.
 from __future__ import annotations
 
 import hashlib
-import uuid
 from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -24,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import text_slices
+from riskframe.llm.rows import written
 from riskframe.llm.tokens import Encoder, read_vocabulary, tokenizer_path
-from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
 
 PIECES = "piece_bpe_32k.model"
@@ -205,12 +204,10 @@ def align_texts(docs: DataFrame, first: Tokenizer, second: Tokenizer,
                 *describe(found)], names + described)
 
     described = [field.name for field in spark.createDataFrame([], kinds).schema]
-    path = f"{checkpoint_dir(spark).rstrip('/')}/aligned-{uuid.uuid4().hex}"
-    docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(linked, (
+    texts = written(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(linked, (
         "part long, doc_id long, n_first long, n_second long, n_groups long, n_links long, places array<int>, "
         f"times array<int>, pairs array<struct<first_id: int, second_id: int, links: long>>, {kinds}"
-    )).write.parquet(path)
-    texts = spark.read.parquet(path)
+    )), "aligned")
     return _add_counts(texts.drop("pairs"), texts.select(F.col("part").alias("of_part"), F.posexplode("pairs").alias(
         "place", "pair")).select("of_part", "place", "pair.*"), described)
 

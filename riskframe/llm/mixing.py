@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from riskframe.llm.rows import numbered
+from riskframe.llm.rows import keyed
 from riskframe.operators.ranking import cumulative_before
 from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
@@ -111,7 +111,13 @@ def mix_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def take_mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, total: float = TOTAL, most: float = MOST,
              seed: int = SEED) -> DataFrame:
     """The rows of ``docs`` in the mix, each as often as it is taken."""
-    rows = numbered(docs)
+    rows = keyed(docs)
+    # equal rows share what they are taken, and one of them takes the rest
     copies = (_mixed(rows.select("row", "doc.doc_id", "doc.source", "doc.text"), weights, total, most, seed)
-              .where("copies > 0").select("row", F.array_repeat(F.lit(0), F.col("copies").cast("int")).alias("copies")))
-    return rows.join(copies, "row").select("doc", F.explode("copies")).select("doc.*")
+              .groupBy("row").agg(F.sum("copies").alias("copies"), F.count("*").alias("rows"))
+              .select("row", F.floor(F.col("copies") / F.col("rows")).alias("each"), (F.col("copies") % F.col("rows")).alias("rest"))
+              .where("each > 0 or rest > 0").checkpoint())
+    rest = rows.join(copies.where("rest > 0"), "row").dropDuplicates(["row"])
+    taken = (rows.join(copies.where("each > 0"), "row").select("doc", F.col("each").alias("copies"))
+             .unionByName(rest.select("doc", F.col("rest").alias("copies"))))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))).select("doc.*")

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.batches import SLICE_BYTES, text_slices
+from riskframe.llm.rows import written
 from riskframe.llm.tokens import Encoder, Vocabulary, read_vocabulary, tokenizer_path
 from riskframe.operators.ranking import cumulative_before
 from riskframe.session import checkpoint_dir
@@ -216,8 +217,8 @@ def pack_texts(docs: DataFrame, vocabulary: Vocabulary, keep_ids: bool = False)
     if not keep_ids:
         return pack(pieces.checkpoint())
     # the ids are most of the data, so they wait until their places are known
-    keyed = pieces.withColumn("row", F.monotonically_increasing_id()).checkpoint()
-    return pack(keyed.drop("ids")).join(keyed.select("row", "ids"), "row").drop("row")
+    numbered = written(pieces.withColumn("row", F.monotonically_increasing_id()), "pieces")
+    return pack(numbered.drop("ids")).join(numbered.select("row", "ids"), "row").drop("row")
 
 
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from riskframe.llm.batches import whole_groups
 from riskframe.llm.graph import connected_components
-from riskframe.llm.rows import numbered
+from riskframe.llm.rows import keyed
 from riskframe.session import checkpoint_dir
 from riskframe.sources import read_table
 
@@ -214,8 +214,8 @@ def keep_one_per_group(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     It is the one with the smallest doc_id, if one has an id. Different texts
     stay, also if they share an id or have none.
     """
-    rows = numbered(docs)
+    rows = keyed(docs)
     found = _grouped(rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id"), "doc.text"), shingle_words, distance)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))
     kept = found.groupBy("component").agg(first.alias("first")).select("first.row")
-    return rows.join(kept, "row", "left_semi").select("doc.*")
+    return rows.join(kept, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")
