@@ -119,15 +119,16 @@ def newest_versions(df: DataFrame, key: str, columns: Sequence[str], count_name:
     """One row per key: the newest submission and the number of submissions.
 
     Newest = largest ``last_modified_t``, then largest ``created_t``, then
-    smallest ``url``, then the smallest row in column order. The choice is a
+    smallest ``url``, then the smallest row in column order. Rows without a
+    time come after those with one. The choice is a
     min over a struct, an aggregate with map-side combining, so a key with
     many versions does not gather its rows in one task.
     """
     k = F.trim(F.col(key)) if trim_key else F.col(key)
     rest = [c for c in columns if c != key]
     rows = df.where(F.col(key).isNotNull()).select(k.alias(key), *rest)
-    order = F.struct((-F.col("last_modified_t")).alias("_o1"), (-F.col("created_t")).alias("_o2"),
-                     F.col("url").alias("_o3"), *[F.col(c).alias(c) for c in rest])
+    times = [part for c in ("last_modified_t", "created_t") for part in (F.col(c).isNull().alias(f"_no_{c}"), (-F.col(c)).alias(f"_{c}"))]
+    order = F.struct(*times, F.col("url").alias("_url"), *[F.col(c).alias(c) for c in rest])
     best = rows.groupBy(key).agg(F.min(order).alias("_b"), F.count(F.lit(1)).cast("long").alias(count_name))
     return best.select(key, *[F.col(f"_b.{c}").alias(c) for c in rest], count_name)
 
@@ -137,8 +138,8 @@ def upsert_newest_versions(spark: SparkSession, incoming: DataFrame, target: str
     """Merge submissions into the table at ``target`` and return the merged table.
 
     Per key, only rows with a larger ``last_modified_t`` than the stored row
-    count: the newest of them replaces it, and their number is added. Loading
-    rows again, or older ones, changes nothing.
+    count, or with any if that has none: the newest of them replaces it, and
+    their number is added. Loading rows again, or older ones, changes nothing.
 
     Every load writes a whole new snapshot, then a one-row note that names it.
     Readers follow the last note, so a load that stops leaves the table as it
@@ -149,7 +150,8 @@ def upsert_newest_versions(spark: SparkSession, incoming: DataFrame, target: str
     if stored is not None:
         known = stored.select(F.col(key).alias("_key"), F.col("last_modified_t").alias("_stored_t"))
         rows = (rows.join(known, rows[key] == known["_key"], "left")
-                .where(F.col("_stored_t").isNull() | (F.col("last_modified_t") > F.col("_stored_t"))))
+                .where(F.col("_key").isNull() | (F.col("last_modified_t") > F.col("_stored_t"))
+                       | (F.col("_stored_t").isNull() & F.col("last_modified_t").isNotNull())))
     merged = newest_versions(rows, key, columns, count_name)
     if stored is not None:
         old = stored.select(F.col(key).alias("_key"), F.struct(*[F.col(c) for c in stored.columns]).alias("_old"))

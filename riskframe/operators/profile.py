@@ -199,13 +199,18 @@ def approx_distinct(df: DataFrame, rsd: float = 0.015, exact_below: int = 1000)
 
 
 def approx_quartiles(df: DataFrame, columns: Sequence[str] | None = None, accuracy: int = 10000) -> DataFrame:
-    """column_name, n, q25, q50, q75 from a quantile sketch (rank error n/accuracy)."""
+    """column_name, n, q25, q50, q75 from a quantile sketch (rank error n/accuracy).
+
+    Every column has a row; without values n is 0 and the quartiles are NULL.
+    """
     cols = list(columns) if columns is not None else numeric_columns(df)
     narrow = df.select(*[F.col(c).cast("double").alias(c) for c in cols])
     long = narrow.unpivot([], cols, "column_name", "value")
     agg = long.groupBy("column_name").agg(
         F.count("value").alias("n"),
         F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("qs"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    agg = names.join(agg, "column_name", "left").withColumn("n", F.coalesce("n", F.lit(0)))
     return agg.select("column_name", F.col("n").cast("long").alias("n"),
                       F.when(F.col("n") > 0, F.col("qs")[0]).alias("q25"),
                       F.when(F.col("n") > 0, F.col("qs")[1]).alias("q50"),

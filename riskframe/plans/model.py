@@ -413,12 +413,12 @@ def knn_impute(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> D
 
 
 def _knn_expander(features: list[str], targets: list[str], ks: list[int], train_folds: dict[int, list[int]],
-                  means: np.ndarray, devs: np.ndarray):
+                  observed: dict[int, np.ndarray], means: np.ndarray, devs: np.ndarray):
     """Builds, inside a task, the imputed copy of each row for every (held-out fold, k).
 
     The batch carries each row's fills as one flat array over (fold, column,
     k), NULL for a row without gaps; a copy takes the row, standardised, with its gaps replaced by the
-    fills of that fold and k. Group id = fold * 10000 + k * 2 + (row is held out).
+    fills of that fold and k, or without one by that fold's ``observed`` means. Group id = fold * 10000 + k * 2 + (row is held out).
     """
     tidx = np.array([features.index(t) for t in targets], dtype=int)
     folds_needed = sorted(train_folds)
@@ -442,7 +442,8 @@ def _knn_expander(features: list[str], targets: list[str], ks: list[int], train_
                     continue
                 filled = x.copy()
                 if tidx.size:
-                    vals = (fills[f][:, :, ki] - means[tidx]) / devs[tidx]
+                    vals = fills[f][:, :, ki]
+                    vals = (np.where(np.isnan(vals), observed[f], vals) - means[tidx]) / devs[tidx]
                     sub = filled[:, tidx]
                     gap = np.isnan(sub) & ~np.isnan(vals)
                     sub[gap] = vals[gap]
@@ -463,7 +464,8 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
     client, bounded by folds x columns x ks values), and the imputed copies
     are formed inside the tasks while the per-group sufficient statistics and
     the held-out errors are summed, so no copy of a row goes through a
-    shuffle. Gaps without a donor get the training-fold mean.
+    shuffle. Gaps without a donor get the mean of the values known in the
+    training folds.
     """
     table = table.cache()
     gaps = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
@@ -483,7 +485,13 @@ def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], k
         rows = table.withColumn("_fills", F.lit(None).cast("array<double>"))
     rows = rows.select(KEY, "fold", TARGET, *[F.col(c).cast("double").alias(c) for c in features], "_fills")
     means, devs = regression.standardization(table, features)
-    expand = _knn_expander(features, targets, ks, train_folds, means, devs)
+    known = table.groupBy("fold").agg(F.array(*[F.count(c).cast("double") for c in targets]).alias("n"), F.array(
+        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)) for c in targets]).alias("total")).collect() if targets else []
+    observed = {}
+    for f, donors_of in train_folds.items():
+        n, total = (sum((np.array(r[c]) for r in known if r["fold"] in donors_of), np.zeros(len(targets))) for c in ("n", "total"))
+        observed[f] = np.where(n > 0, total / np.maximum(n, 1), np.nan)
+    expand = _knn_expander(features, targets, ks, train_folds, observed, means, devs)
     rows = rows.cache()
     try:
         stats = regression.expanded_statistics(rows, len(features), expand)
@@ -532,11 +540,11 @@ def knn_imputer_grid_search(spark: SparkSession, data_dir: str, seed: int = SAMP
     assigned = folds.unionByName(split.where(F.col("is_holdout")).select(KEY, F.lit(holdout_fold).alias("fold")))
     table = enc_train.join(assigned, KEY)
     cv_folds = {f: [g for g in range(1, N_FOLDS + 1) if g != f] for f in range(1, N_FOLDS + 1)}
-    scores = _knn_cv_scores(spark, table, features, KNN_GRID, cv_folds)
+    # the held-out part is one more fold, so donors are searched once
+    scores = _knn_cv_scores(spark, table, features, KNN_GRID, {**cv_folds, holdout_fold: list(range(1, N_FOLDS + 1))})
     means = {kk: float(np.mean([scores[(f, kk)] for f in range(1, N_FOLDS + 1)])) for kk in KNN_GRID}
     best_k = min(KNN_GRID, key=lambda kk: (means[kk], kk))
-    final = _knn_cv_scores(spark, table, features, [best_k], {holdout_fold: list(range(1, N_FOLDS + 1))})
-    holdout = final[(holdout_fold, best_k)]
+    holdout = scores[(holdout_fold, best_k)]
     rows = [(kk, *[scores[(f, kk)] for f in range(1, N_FOLDS + 1)], means[kk], kk == best_k,
              holdout if kk == best_k else None) for kk in KNN_GRID]
     out = spark.createDataFrame(rows, "k int, mse_fold1 double, mse_fold2 double, mse_fold3 double, "

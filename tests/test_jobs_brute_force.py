@@ -340,3 +340,26 @@ def test_food_report(spark, small_dir):
     assert report["kept_pct"] == pytest.approx(100 * report["rows_end"] / report["rows_start"])
     assert report["range_removed_pct"] == pytest.approx(
         100 * (1 - report["rows_end"] / report["rows_before_range"]))
+
+
+def test_neighbour_scores_match_brute_force_with_rows_that_have_no_donor(spark):
+    """Each k and fold against a loop over all rows; two rows share no column with any other."""
+    rng = np.random.default_rng(4)
+    n, folds = 60, {1: [2], 2: [1], 3: [1, 2]}
+    x = rng.integers(-99, 99, size=(n, 3)).astype(float)  # whole numbers, so that ties are exact
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[[7, 8]] = np.nan
+    y, fold = rng.integers(0, 2, n), np.arange(n) % 3 + 1
+    rows = [(i, int(fold[i]), int(y[i]), *[None if np.isnan(v) else float(v) for v in x[i]]) for i in range(n)]
+    table = spark.createDataFrame(rows, f"{model.KEY} long, fold int, {model.TARGET} int, a double, b double, c double")
+    got = model._knn_cv_scores(spark, table, ["a", "b", "c"], [2, 4], folds)
+    keys = np.arange(n)
+    for f, donors_of in folds.items():
+        train, test = np.isin(fold, donors_of), fold == f
+        for k in (2, 4):
+            fit, held = (_knn_fill(x[rows_of], x[train], keys[rows_of], keys[train], k) for rows_of in (train, test))
+            known = np.nanmean(x[train], axis=0)
+            fit, held = np.where(np.isnan(fit), known, fit), np.where(np.isnan(held), known, held)
+            beta = np.linalg.lstsq(np.column_stack([np.ones(len(fit)), fit]), y[train], rcond=None)[0]
+            want = np.mean((y[test] - beta[0] - held @ beta[1:]) ** 2)
+            assert got[(f, k)] == pytest.approx(want, rel=1e-9)

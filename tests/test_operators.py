@@ -396,16 +396,14 @@ def test_nearest_donors_without_comparing_all_rows(spark, monkeypatch):
                               "b": np.where(rng.random(n) < 0.3, np.nan, rng.normal(size=n))})
         frame = spark.createDataFrame(table).select("key", "fold", "wide", *[F.nanvl(c, F.lit(None)).alias(c) for c in "ab"])
 
-        def candidates():
-            found = knn.knn_candidates(frame, "key", ["wide", "a", "b"], ["a", "b"], 3, "fold", folds, 20, 20)
-            return sorted(tuple(r) for r in found.select("qkey", "held_out", "target", "rank", "dkey").collect())
+        def candidates(block):
+            found = knn.knn_candidates(frame, "key", ["wide", "a", "b"], ["a", "b"], 3, "fold", folds, 20, block)
+            return sorted((r["qkey"], r["held_out"], r["target"], [d["dkey"] for d in r["donors"]]) for r in found.collect())
 
         before = compared.value
-        ranged = candidates()
+        ranged = candidates(20)
         pairs[n] = compared.value - before
-        with monkeypatch.context() as patch:
-            patch.setattr(knn, "_widest_full_column", lambda rows, columns: None)
-            assert ranged == candidates()
+        assert ranged == candidates(100_000)
     assert pairs[1600] < 6 * pairs[400]  # 16 times for all pairs
 
 
@@ -431,10 +429,27 @@ def test_hidden_values_find_the_same_donors_by_groups_of_present_columns(spark,
 
         def candidates(block):
             found = knn.knn_candidates(frame, "key", list("abc"), list("abc"), 2, None, None, 30, block, leave_one_out=True)
-            return sorted(tuple(r) for r in found.select("qkey", "target", "rank", "dkey").collect())
+            return sorted((r["qkey"], r["target"], [d["dkey"] for d in r["donors"]]) for r in found.collect())
 
         before = compared.value
         ranged = candidates(15)
         pairs[n] = compared.value - before
         assert ranged == candidates(100_000)
     assert pairs[1200] < 10 * pairs[300]  # 16 times for all pairs
+
+
+def test_versions_without_a_time_are_older_and_load_once(spark, tmp_path):
+    schema = "code string, last_modified_t long, created_t long, url string"
+    columns = ["code", "last_modified_t", "created_t", "url"]
+    rows = spark.createDataFrame([("a", None, 1, "u"), ("b", None, None, "v"), ("b", 5, None, "w")], schema)
+    for _ in range(2):
+        merged = cleaning.upsert_newest_versions(spark, rows, str(tmp_path / "table"), "code", columns)
+        assert sorted(tuple(r) for r in merged.collect()) == [("a", None, 1, "u", 1), ("b", 5, None, "w", 2)]
+    dated = spark.createDataFrame([("a", 3, 1, "x")], schema)
+    merged = cleaning.upsert_newest_versions(spark, dated, str(tmp_path / "table"), "code", columns)
+    assert sorted(tuple(r) for r in merged.collect())[0] == ("a", 3, 1, "x", 2)
+
+
+def test_approximate_quartiles_of_a_table_without_rows(spark):
+    empty = spark.createDataFrame([], "a int, b double, c string")
+    assert sorted(tuple(r) for r in profile.approx_quartiles(empty).collect()) == [("a", 0, None, None, None), ("b", 0, None, None, None)]
