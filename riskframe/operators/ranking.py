@@ -151,19 +151,66 @@ def exact_quantiles(df: DataFrame, group_cols: Sequence[str], value_col: str, pr
     return picked.select(*groups, "p", (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * share).alias("q"))
 
 
-def weighted_medians(df: DataFrame, group_cols: Sequence[str], value_col: str, weight_col: str) -> DataFrame:
-    """groups, ``q``: exact median of rows that each stand for ``weight_col`` equal ones."""
-    groups = list(group_cols)
-    ranked = value_counts_ranked(df, groups, value_col, weight_col)
-    sizes = ranked.groupBy(*[F.col(g).alias(f"_{g}") for g in groups]).agg(F.sum("cnt").alias("_n"))
-    same = F.lit(True)
-    for g in groups:
-        same = same & F.col(g).eqNullSafe(F.col(f"_{g}"))
-    low, high = F.floor((F.col("_n") - 1) / 2), F.floor(F.col("_n") / 2)
-    value, end = F.col(value_col).cast("double"), F.col("_before") + F.col("cnt")
-    return ranked.join(sizes, same).groupBy(*groups).agg(
-        ((F.max(F.when((F.col("_before") <= low) & (low < end), value))
-          + F.max(F.when((F.col("_before") <= high) & (high < end), value))) / 2).alias("q"))
+# Size of a quantile sketch, and the share of ranks on each side of a median that covers the sketch's error (0.003).
+_SKETCH_SIZE, _SKETCH_MARGIN = 1024, 0.005
+
+
+def medians_without_fold(df: DataFrame, columns: Sequence[str], fold_col: str, folds: Sequence[int]) -> DataFrame:
+    """held_out, column_name, ``q``: exact median of each column over the rows of all folds but ``held_out``.
+
+    NULLs don't count, and a column without other values has no row. One scan
+    makes a quantile sketch per fold and column; the sketches of the other
+    folds merge into a bracket around each median. A second scan counts the
+    values below the brackets and the distinct values inside, per fold, so
+    only those few are put in order. A column whose bracket misses a median
+    is counted again without one.
+    """
+    cols = list(columns)
+    rows = df.select(F.col(fold_col).cast("int").alias("_fold"), *[F.col(c).cast("double").alias(c) for c in cols])
+    others = F.explode(F.filter(F.array(*[F.lit(int(f)) for f in folds]), lambda f: ~f.eqNullSafe(F.col("_fold"))))
+    checkpoint_dir(df.sparkSession)
+    sketches = rows.groupBy("_fold").agg(*[F.kll_sketch_agg_double(c, _SKETCH_SIZE).alias(c) for c in cols]).unpivot(
+        ["_fold"], cols, "column_name", "sketch").withColumn("_n", F.kll_sketch_get_n_double("sketch")).where(
+        "_n > 0").checkpoint()
+    merged = sketches.select(others.alias("held_out"), "column_name", "sketch", "_n").groupBy(
+        "held_out", "column_name").agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("_n").alias("_n")).checkpoint()
+    low, high = (F.kll_sketch_get_quantile_double("sketch", F.lit(0.5 + side)) for side in (-_SKETCH_MARGIN, _SKETCH_MARGIN))
+    # one row per column
+    brackets = {r["column_name"]: (r["low"], r["high"]) for r in merged.groupBy("column_name").agg(
+        F.min(low).alias("low"), F.max(high).alias("high")).collect()}
+
+    def medians(ends: dict[str, tuple[float, float] | None]) -> DataFrame:
+        # a value below the bracket is NULL in its struct, which comes first; one above it is left out
+        def place(c: str) -> Column:
+            value = F.struct(F.col(c).alias("value"))
+            if ends[c] is None:
+                return F.when(F.col(c).isNotNull(), value)
+            least, most = (F.lit(end) for end in ends[c])
+            return F.when(F.col(c) < least, F.struct(F.lit(None).cast("double").alias("value"))).when(F.col(c) <= most, value)
+
+        counts = rows.select("_fold", *[place(c).alias(c) for c in ends]).unpivot(
+            ["_fold"], list(ends), "column_name", "_v").where(F.col("_v").isNotNull()).groupBy(
+            "_fold", "column_name", F.col("_v.value").alias("value")).agg(F.count("*").alias("_rows"))
+        per_median = counts.select(others.alias("held_out"), "column_name", "value", "_rows").groupBy(
+            "held_out", "column_name", "value").agg(F.sum("_rows").alias("_rows"))
+        order = Window.partitionBy("held_out", "column_name").orderBy(F.col("value").asc_nulls_first())
+        ranked = per_median.withColumn("_end", F.sum("_rows").over(order)).join(
+            merged.drop("sketch"), ["held_out", "column_name"])
+
+        def value_at(position: Column) -> Column:
+            return F.max(F.when((F.col("_end") - F.col("_rows") <= position) & (position < F.col("_end")), F.col("value")))
+
+        return ranked.groupBy("held_out", "column_name").agg(
+            ((value_at(F.floor((F.col("_n") - 1) / 2)) + value_at(F.floor(F.col("_n") / 2))) / 2).alias("q"))
+
+    if not brackets:
+        return merged.select("held_out", "column_name", F.lit(None).cast("double").alias("q"))
+    found = medians(brackets).checkpoint()
+    missed = {r["column_name"]: None for r in merged.join(found.where(F.col("q").isNotNull()), [
+        "held_out", "column_name"], "left_anti").select("column_name").distinct().collect()}
+    if not missed:
+        return found
+    return found.where(~F.col("column_name").isin(*missed)).unionByName(medians(missed))
 
 
 def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

@@ -11,6 +11,7 @@ the other folds only.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import product
 from operator import mul
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from riskframe.functions.exprs import numeric_columns, string_columns
 from riskframe.operators import features as feat
 from riskframe.operators import knn, regression, sampling
-from riskframe.operators.ranking import row_positions, weighted_medians
+from riskframe.operators.ranking import medians_without_fold, row_positions
 from riskframe.operators.rollup import stack
 from riskframe.operators.stats import correlations_with
 from riskframe.plans.rollups import build_feature_mart
@@ -203,21 +204,11 @@ def model_table(train: DataFrame, test: DataFrame) -> tuple[DataFrame, list[str]
 
 def held_out_medians(df: DataFrame, features: list[str], fold_col: str = "fold",
                      n_folds: int = N_FOLDS) -> dict[int, np.ndarray]:
-    """Per held-out fold, the exact median of each feature over the other folds (vector over z).
-
-    Values are first counted per (fold, feature, value); each count is then
-    credited to the held-out folds it trains, so rows are never copied.
-    """
-    narrow = df.select(F.col(fold_col).cast("int").alias("_g"), *[F.col(c).cast("double").alias(c) for c in features])
-    long = narrow.unpivot(["_g"], features, "column_name", "value").where(F.col("value").isNotNull())
-    counts = long.groupBy("_g", "column_name", "value").agg(F.count(F.lit(1)).alias("w"))
-    others = F.filter(F.sequence(F.lit(1), F.lit(n_folds)), lambda f: f != F.col("_g"))
-    credited = counts.select(F.explode(others).alias("held_out"), "column_name", "value", "w")
-    med = weighted_medians(credited, ["held_out", "column_name"], "value", "w").collect()
+    """Per held-out fold, the exact median of each feature over the other folds (vector over z)."""
     index = {c: i + 1 for i, c in enumerate(features)}
     out = {f: np.full(len(features) + 2, np.nan) for f in range(1, n_folds + 1)}
-    for r in med:
-        out[int(r["held_out"])][index[r["column_name"]]] = r["q"]
+    for r in medians_without_fold(df, features, fold_col, list(out)).collect():
+        out[r["held_out"]][index[r["column_name"]]] = r["q"]
     return out
 
 
@@ -412,104 +403,54 @@ def knn_impute(spark: SparkSession, data_dir: str, k: int = KNN_NEIGHBOURS) -> D
     return feat.fill_values(filled.select(KEY, *KNN_SCORES), feat.fit_means(rows, KNN_SCORES))
 
 
-def _knn_expander(features: list[str], targets: list[str], ks: list[int], train_folds: dict[int, list[int]],
-                  observed: dict[int, np.ndarray], means: np.ndarray, devs: np.ndarray):
-    """Builds, inside a task, the imputed copy of each row for every (held-out fold, k).
-
-    The batch carries each row's fills as one flat array over (fold, column,
-    k), NULL for a row without gaps; a copy takes the row, standardised, with its gaps replaced by the
-    fills of that fold and k, or without one by that fold's ``observed`` means. Group id = fold * 10000 + k * 2 + (row is held out).
-    """
-    tidx = np.array([features.index(t) for t in targets], dtype=int)
-    folds_needed = sorted(train_folds)
-
-    def expand(pdf, held_out_only: bool):
-        x = (pdf[features].to_numpy(dtype=float, na_value=np.nan) - means) / devs
-        y = pdf[TARGET].to_numpy(dtype=float)
-        fold = pdf["fold"].to_numpy()
-        flat = np.full((len(pdf), len(folds_needed) * len(targets) * len(ks)), np.nan)
-        has = pdf["_fills"].notna().to_numpy()
-        if has.any():
-            flat[has] = np.stack(pdf["_fills"][has].to_list())
-        by_fold = flat.reshape(len(pdf), len(folds_needed), len(targets), len(ks))
-        fills = {f: by_fold[:, i] for i, f in enumerate(folds_needed)}
-        for f in folds_needed:
-            test = fold == f
-            train = np.isin(fold, train_folds[f]) & ~test
-            for ki, kk in enumerate(ks):
-                parts = ((1, test),) if held_out_only else ((0, train), (1, test))
-                if not any(sel.any() for _, sel in parts):
-                    continue
-                filled = x.copy()
-                if tidx.size:
-                    vals = fills[f][:, :, ki]
-                    vals = (np.where(np.isnan(vals), observed[f], vals) - means[tidx]) / devs[tidx]
-                    sub = filled[:, tidx]
-                    gap = np.isnan(sub) & ~np.isnan(vals)
-                    sub[gap] = vals[gap]
-                    filled[:, tidx] = sub
-                for is_test, sel in parts:
-                    if sel.any():
-                        yield f * 10000 + kk * 2 + is_test, filled[sel], y[sel]
-
-    return expand
-
-
 def _knn_cv_scores(spark: SparkSession, table: DataFrame, features: list[str], ks: list[int],
                    train_folds: dict[int, list[int]]) -> dict[tuple[int, int], float]:
     """{(held-out fold, k): mse} of OLS after k-nearest-neighbour imputation from the training folds.
 
-    The k nearest donors are found once for the largest k; each row then gets
-    its fills for every (held-out fold, k) packed next to it (one row per
-    client, bounded by folds x columns x ks values), and the imputed copies
-    are formed inside the tasks while the per-group sufficient statistics and
-    the held-out errors are summed, so no copy of a row goes through a
-    shuffle. Gaps without a donor get the mean of the values known in the
+    The nearest donors are found once, for the largest k. The fills of each
+    gap for every (held-out fold, k) are packed beside its row, one row per
+    client, and only corrections for them are summed on top of one matrix per
+    fold. Gaps without a donor get the mean of the values known in the
     training folds.
     """
     table = table.cache()
-    gaps = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
-    targets = [c for c in features if gaps[c] > 0]
-    if targets:
-        cands = knn.knn_candidates(table, KEY, features, targets, max(ks), "fold", train_folds)
-        fills = knn.knn_fill_values(cands, ks)
-        places = F.array(*[F.lit(f"{f} {t}") for f in sorted(train_folds) for t in targets])
-        place = F.array_position(places, F.concat_ws(" ", "held_out", "target"))
-        by_place = F.map_from_entries(F.collect_list(F.struct(place, F.array(*[F.col(f"fill_{kk}") for kk in ks]))))
-        none = F.array(*[F.lit(None).cast("double") for _ in ks])
-        packed = fills.groupBy(F.col("qkey").alias(KEY)).agg(by_place.alias("_m")).select(KEY, F.flatten(F.transform(
-            F.sequence(F.lit(1).cast("long"), F.lit(len(train_folds) * len(targets)).cast("long")),
-            lambda i: F.coalesce(F.try_element_at("_m", i), none))).alias("_fills"))
-        rows = table.join(packed, KEY, "left")
-    else:
-        rows = table.withColumn("_fills", F.lit(None).cast("array<double>"))
-    rows = rows.select(KEY, "fold", TARGET, *[F.col(c).cast("double").alias(c) for c in features], "_fills")
-    means, devs = regression.standardization(table, features)
-    known = table.groupBy("fold").agg(F.array(*[F.count(c).cast("double") for c in targets]).alias("n"), F.array(
-        *[F.coalesce(F.sum(c).cast("double"), F.lit(0.0)) for c in targets]).alias("total")).collect() if targets else []
-    observed = {}
-    for f, donors_of in train_folds.items():
-        n, total = (sum((np.array(r[c]) for r in known if r["fold"] in donors_of), np.zeros(len(targets))) for c in ("n", "total"))
-        observed[f] = np.where(n > 0, total / np.maximum(n, 1), np.nan)
-    expand = _knn_expander(features, targets, ks, train_folds, observed, means, devs)
-    rows = rows.cache()
+    packed = None
     try:
-        stats = regression.expanded_statistics(rows, len(features), expand)
-        params = {}
-        for f in sorted(train_folds):
-            for kk in ks:
-                tr = f * 10000 + kk * 2
-                if tr not in stats:
-                    continue
-                sub = {0: stats[tr], 1: stats.get(tr + 1, stats[tr])}
-                train_stats, fill, active = regression.training_fill(sub, 1, "mean")
-                beta = regression.solve_ols(train_stats.gram(fill), active, devs)
-                params[tr + 1] = (beta, np.where(active, fill[1:-1], 0.0))
-        errs = regression.expanded_errors(rows, expand, params).collect()
+        gap_counts = table.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in features]).first()
+        targets = [c for c in features if gap_counts[c] > 0]
+        rows = table.select(KEY, F.col("fold").cast("int"), F.col(TARGET).cast("double"),
+                            *[F.col(c).cast("double").alias(c) for c in features])
+        if targets:
+            fills = knn.knn_fill_values(knn.knn_candidates(table, KEY, features, targets, max(ks), "fold", train_folds), ks)
+            places = F.create_map(*[F.lit(x) for i, (f, t) in enumerate(product(train_folds, targets)) for x in (f"{f} {t}", i)])
+            gap = F.struct(places[F.concat_ws(" ", "held_out", "target")].alias("place"),
+                           F.array(*[F.col(f"fill_{k}") for k in ks]).alias("fills"))
+            by_row = fills.groupBy(F.col("qkey").alias(KEY)).agg(F.collect_list(gap).alias("_gaps")).select(
+                KEY, F.col("_gaps.place").alias("_places"), F.flatten("_gaps.fills").alias("_fills"))
+            rows = rows.join(by_row, KEY, "left")
+        else:
+            rows = rows.withColumns({"_places": F.array().cast("array<int>"), "_fills": F.array().cast("array<double>")})
+        packed = rows.drop(KEY).cache()
+        means, devs = regression.standardization(table, features)
+        known = {r["fold"]: (np.array(r["n"]), np.array(r["total"])) for r in table.groupBy("fold").agg(
+            F.array(*[F.count(c).cast("double") for c in features]).alias("n"),
+            F.array(*[F.coalesce(F.sum(F.col(c).cast("double")), F.lit(0.0)) for c in features]).alias("total")).collect()}
+        at = [features.index(c) for c in targets]
+        default, active = {}, {}
+        for f, others in train_folds.items():
+            n, total = (sum((known[g][i] for g in others if g in known), np.zeros(len(features))) for i in (0, 1))
+            active[f] = n > 0
+            default[f] = np.where(n > 0, (total / np.maximum(n, 1) - means) / devs, 0.0)[at]
+        gaps = regression.GapFills(features, targets, len(ks), train_folds, default, means, devs)
+        grams = regression.filled_grams(packed, gaps, TARGET, "fold")
+        betas = {f: np.column_stack([regression.solve_ols(gram, active[f], devs) for gram in grams[f]])
+                 for f in train_folds if grams[f][0][0, 0] > 0}
+        errors = regression.filled_errors(packed, gaps, TARGET, "fold", betas)
     finally:
-        rows.unpersist()
+        if packed is not None:
+            packed.unpersist()
         table.unpersist()
-    return {(int(r["fold"]) // 10000, (int(r["fold"]) % 10000) // 2): float(r["mse"]) for r in errs}
+    return {(f, k): float(mse) for f, by_k in errors.items() for k, mse in zip(ks, by_k, strict=True)}
 
 
 def knn_imputer_cv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

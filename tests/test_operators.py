@@ -453,3 +453,32 @@ def test_versions_without_a_time_are_older_and_load_once(spark, tmp_path):
 def test_approximate_quartiles_of_a_table_without_rows(spark):
     empty = spark.createDataFrame([], "a int, b double, c string")
     assert sorted(tuple(r) for r in profile.approx_quartiles(empty).collect()) == [("a", 0, None, None, None), ("b", 0, None, None, None)]
+
+
+@pytest.mark.parametrize("margin", [0.005, -0.2])
+def test_medians_without_a_fold(spark, monkeypatch, margin):
+    """Also where the brackets miss the medians, which a negative margin brings about."""
+    monkeypatch.setattr(ranking, "_SKETCH_MARGIN", margin)
+    rng = np.random.default_rng(5)
+    n = 9000
+    columns = {"wide": rng.normal(size=n), "ties": rng.integers(0, 3, n).astype(float), "one_fold": rng.normal(size=n),
+               "empty": np.full(n, np.nan), "ends": rng.choice([-np.inf, 1.0, np.inf], n, p=[0.3, 0.4, 0.3])}
+    fold = rng.choice([1, 2, 3], n, p=[0.7, 0.2, 0.1])
+    columns["wide"][rng.random(n) < 0.4] = np.nan
+    columns["one_fold"][fold != 2] = np.nan
+    rows = [(int(f), *[None if np.isnan(x) else float(x) for x in v]) for f, *v in zip(fold, *columns.values(), strict=True)]
+    df = spark.createDataFrame(rows, "fold int, " + ", ".join(f"{c} double" for c in columns)).repartition(4)
+    got = {(r["held_out"], r["column_name"]): r["q"]
+           for r in ranking.medians_without_fold(df, list(columns), "fold", [1, 2, 3, 4]).collect()}
+    want = {}
+    for f in (1, 2, 3, 4):
+        for c, v in columns.items():
+            kept = v[(fold != f) & ~np.isnan(v)]
+            if kept.size:
+                want[f, c] = float(np.median(kept))
+    assert got == pytest.approx(want, rel=1e-12)
+
+
+def test_medians_without_a_fold_of_an_empty_table(spark):
+    df = spark.createDataFrame([], "fold int, a double")
+    assert ranking.medians_without_fold(df, ["a"], "fold", [1, 2]).collect() == []
