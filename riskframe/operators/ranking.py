@@ -165,52 +165,44 @@ def medians_without_fold(df: DataFrame, columns: Sequence[str], fold_col: str, f
     only those few are put in order. A column whose bracket misses a median
     is counted again without one.
     """
-    cols = list(columns)
-    rows = df.select(F.col(fold_col).cast("int").alias("_fold"), *[F.col(c).cast("double").alias(c) for c in cols])
+    cols, kinds = list(columns), dict(df.dtypes)
+    rows = df.select(F.col(fold_col).cast("int").alias("_fold"),
+                     *[c if kinds[c] == "double" else F.col(c).cast("double").alias(c) for c in cols])
+    values = rows.unpivot(["_fold"], cols, "column_name", "value").where("value IS NOT NULL")
     others = F.explode(F.filter(F.array(*[F.lit(int(f)) for f in folds]), lambda f: ~f.eqNullSafe(F.col("_fold"))))
+    median = ["held_out", "column_name"]
     checkpoint_dir(df.sparkSession)
     sketches = rows.groupBy("_fold").agg(*[F.kll_sketch_agg_double(c, _SKETCH_SIZE).alias(c) for c in cols]).unpivot(
-        ["_fold"], cols, "column_name", "sketch").withColumn("_n", F.kll_sketch_get_n_double("sketch")).where(
-        "_n > 0").checkpoint()
-    merged = sketches.select(others.alias("held_out"), "column_name", "sketch", "_n").groupBy(
-        "held_out", "column_name").agg(F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("_n").alias("_n")).checkpoint()
+        ["_fold"], cols, "column_name", "sketch").withColumn("_n", F.kll_sketch_get_n_double("sketch")).where("_n > 0")
+    merged = sketches.select(others.alias("held_out"), "column_name", "sketch", "_n").groupBy(*median).agg(
+        F.kll_merge_agg_double("sketch").alias("sketch"), F.sum("_n").alias("_n"))
     low, high = (F.kll_sketch_get_quantile_double("sketch", F.lit(0.5 + side)) for side in (-_SKETCH_MARGIN, _SKETCH_MARGIN))
-    # one row per column
-    brackets = {r["column_name"]: (r["low"], r["high"]) for r in merged.groupBy("column_name").agg(
-        F.min(low).alias("low"), F.max(high).alias("high")).collect()}
-
-    def medians(ends: dict[str, tuple[float, float] | None]) -> DataFrame:
-        # a value below the bracket is NULL in its struct, which comes first; one above it is left out
-        def place(c: str) -> Column:
-            value = F.struct(F.col(c).alias("value"))
-            if ends[c] is None:
-                return F.when(F.col(c).isNotNull(), value)
-            least, most = (F.lit(end) for end in ends[c])
-            return F.when(F.col(c) < least, F.struct(F.lit(None).cast("double").alias("value"))).when(F.col(c) <= most, value)
-
-        counts = rows.select("_fold", *[place(c).alias(c) for c in ends]).unpivot(
-            ["_fold"], list(ends), "column_name", "_v").where(F.col("_v").isNotNull()).groupBy(
-            "_fold", "column_name", F.col("_v.value").alias("value")).agg(F.count("*").alias("_rows"))
+    sizes = merged.select(*median, "_n", low.alias("_low"), high.alias("_high")).checkpoint()
+
+    def medians(ends: DataFrame) -> DataFrame:
+        """The medians of the columns of ``ends``, searched between _low and _high, or everywhere if these are NULL."""
+        inside = F.when(F.col("_low").isNull() | (F.col("value") >= F.col("_low")), F.col("value"))
+        # one row of ends per column; what lies below becomes one NULL entry, which comes first
+        counts = values.join(F.broadcast(ends), "column_name").where("_high IS NULL OR value <= _high").groupBy(
+            "_fold", "column_name", inside.alias("value")).agg(F.count("*").alias("_rows"))
         per_median = counts.select(others.alias("held_out"), "column_name", "value", "_rows").groupBy(
-            "held_out", "column_name", "value").agg(F.sum("_rows").alias("_rows"))
-        order = Window.partitionBy("held_out", "column_name").orderBy(F.col("value").asc_nulls_first())
-        ranked = per_median.withColumn("_end", F.sum("_rows").over(order)).join(
-            merged.drop("sketch"), ["held_out", "column_name"])
+            *median, "value").agg(F.sum("_rows").alias("_rows"))
+        order = Window.partitionBy(*median).orderBy(F.col("value").asc_nulls_first())
+        ranked = per_median.withColumn("_end", F.sum("_rows").over(order)).join(sizes.drop("_low", "_high"), median)
 
         def value_at(position: Column) -> Column:
             return F.max(F.when((F.col("_end") - F.col("_rows") <= position) & (position < F.col("_end")), F.col("value")))
 
-        return ranked.groupBy("held_out", "column_name").agg(
+        return ranked.groupBy(*median).agg(
             ((value_at(F.floor((F.col("_n") - 1) / 2)) + value_at(F.floor(F.col("_n") / 2))) / 2).alias("q"))
 
-    if not brackets:
-        return merged.select("held_out", "column_name", F.lit(None).cast("double").alias("q"))
-    found = medians(brackets).checkpoint()
-    missed = {r["column_name"]: None for r in merged.join(found.where(F.col("q").isNotNull()), [
-        "held_out", "column_name"], "left_anti").select("column_name").distinct().collect()}
-    if not missed:
+    found = medians(sizes.groupBy("column_name").agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"))).where(
+        "q IS NOT NULL").checkpoint()
+    missed = sizes.join(found, median, "left_anti").select("column_name").distinct()
+    if missed.isEmpty():
         return found
-    return found.where(~F.col("column_name").isin(*missed)).unionByName(medians(missed))
+    everywhere = missed.withColumns({end: F.lit(None).cast("double") for end in ("_low", "_high")})
+    return found.join(missed, "column_name", "left_anti").select(*found.columns).unionByName(medians(everywhere))
 
 
 def exact_quantiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float],

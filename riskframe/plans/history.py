@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.functions.exprs import numeric_columns
-from riskframe.operators.ranking import value_counts_ranked
+from riskframe.operators.ranking import values_at
 from riskframe.sources import read_table
 
 INSTALMENT_KEY = ["SK_ID_CURR", "SK_ID_PREV", "NUM_INSTALMENT_VERSION", "NUM_INSTALMENT_NUMBER", "DAYS_INSTALMENT",
@@ -91,14 +91,10 @@ def train_test_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         return parts[0].unionByName(parts[1], allowMissingColumns=True)
 
     values = counted(numbers, "double")
-    ranked = value_counts_ranked(values.where("train > 0"), ["column_name"], "value", "train")
-    known = values.where("value is not null").groupBy("column_name").agg(F.sum("train").alias("known"))
-    tenths = F.sequence(F.lit(1), F.lit(9))
     # the smallest value with at least i tenths of the rows up to it
-    limits = (ranked.join(known, "column_name").select("column_name", "value", F.explode(F.filter(
-        tenths, lambda i: (10 * F.col("_before") < i * F.col("known"))
-        & (i * F.col("known") <= 10 * (F.col("_before") + F.col("cnt"))))).alias("i"))
-        .groupBy(F.col("column_name").alias("of")).agg(F.collect_set("value").alias("limits")))
+    known = train.select(*[F.col(c).cast("double").alias(c) for c in numbers]).unpivot([], numbers, "column_name", "value")
+    limits = (values_at(known, ["column_name"], "value", [(i / 10, F.ceil(F.col("_n") * i / 10) - 1) for i in range(1, 10)])
+              .groupBy(F.col("column_name").alias("of")).agg(F.collect_set("value").alias("limits")))
     group = F.size(F.filter(F.coalesce("limits", F.array().cast("array<double>")), lambda v: v < F.col("value")))
     # at most nine limits for each column
     placed = values.join(F.broadcast(limits), F.col("column_name") == F.col("of"), "left").select(

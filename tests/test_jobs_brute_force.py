@@ -363,3 +363,29 @@ def test_neighbour_scores_match_brute_force_with_rows_that_have_no_donor(spark):
             beta = np.linalg.lstsq(np.column_stack([np.ones(len(fit)), fit]), y[train], rcond=None)[0]
             want = np.mean((y[test] - beta[0] - held @ beta[1:]) ** 2)
             assert got[(f, k)] == pytest.approx(want, rel=1e-9)
+
+
+def test_grid_search_matches_brute_force(spark, small_dir):
+    """Scores of two neighbour counts, the best one, and its score on the held-out clients."""
+    got = {r["k"]: r for r in model.knn_imputer_grid_search(spark, small_dir).collect()}
+    assert sorted(got) == list(range(3, 16))
+    assert all(r["mse_mean"] == pytest.approx(np.mean([r[f"mse_fold{f}"] for f in range(1, 6)])) for r in got.values())
+    best = min(got, key=lambda k: (got[k]["mse_mean"], k))
+    assert [k for k, r in got.items() if r["best"]] == [k for k, r in got.items() if r["holdout_mse"] is not None] == [best]
+
+    train, _, feats = model.encode_tables(*model._apps(spark, small_dir))
+    split = model.train_test_split(spark, small_dir).select("SK_ID_CURR", "is_holdout")
+    pdf = train.join(split, "SK_ID_CURR").toPandas().sort_values("SK_ID_CURR")
+    x, y = pdf[feats].to_numpy(dtype=float, na_value=np.nan), pdf["TARGET"].to_numpy(dtype=float)
+    keys, held = pdf["SK_ID_CURR"].to_numpy(), pdf["is_holdout"].to_numpy(dtype=bool)
+
+    def score(fit, test, k):
+        known = ~np.all(np.isnan(x[fit]), axis=0)
+        a, b = (_knn_fill(x[rows][:, known], x[fit][:, known], keys[rows], keys[fit], k) for rows in (fit, test))
+        return float(np.mean((y[test] - _centred_ols(a, y[fit])(b)) ** 2))
+
+    first_fold = np.array_split(np.flatnonzero(~held), 5)[0]
+    others = np.setdiff1d(np.flatnonzero(~held), first_fold)
+    for k in (3, 11):
+        assert got[k]["mse_fold1"] == pytest.approx(score(others, first_fold, k), rel=1e-6)
+    assert got[best]["holdout_mse"] == pytest.approx(score(np.flatnonzero(~held), np.flatnonzero(held), best), rel=1e-6)
