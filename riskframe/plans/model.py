@@ -13,8 +13,10 @@ from __future__ import annotations
 from functools import reduce
 from itertools import product
 from operator import mul
+from uuid import uuid4
 
 import numpy as np
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,7 @@ from riskframe.operators import features as feat
 from riskframe.operators import knn, regression, sampling
 from riskframe.operators.ranking import medians_without_fold, row_positions
 from riskframe.operators.rollup import stack
+from riskframe.operators.stages import GapFiller, LeastSquares, TextEncoder
 from riskframe.operators.stats import correlations_with
 from riskframe.plans.rollups import build_feature_mart
 from riskframe.session import checkpoint_dir
@@ -341,6 +344,28 @@ def predict_default_test(spark: SparkSession, data_dir: str, output: str | None
     return scored
 
 
+def save_default_model(spark: SparkSession, data_dir: str, path: str) -> str:
+    """Fit the default model on the training applications and write it to the new folder ``path``.
+
+    Texts are encoded, gaps filled with medians, and TARGET predicted by least
+    squares. ``PipelineModel.load(path)`` scores any table with the same columns.
+    """
+    train = read_table(spark, data_dir, "application_train")
+    stages = [TextEncoder(), GapFiller([KEY, TARGET]), LeastSquares(TARGET, [KEY])]
+    Pipeline(stages=stages).fit(train).save(path)
+    return path
+
+
+def score_new_applications(spark: SparkSession, data_dir: str, saved: str | None = None) -> DataFrame:
+    """SK_ID_CURR and default score of each test client by a saved model.
+
+    ``saved`` is the folder of a model written by ``save_default_model``.
+    Without it, one is fitted and kept in a new folder beside the checkpoints.
+    """
+    saved = saved or save_default_model(spark, data_dir, f"{checkpoint_dir(spark)}/default-model-{uuid4().hex}")
+    return PipelineModel.load(saved).transform(read_table(spark, data_dir, "application_test")).select(KEY, "score")
+
+
 def polynomial_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Degree-3 monomials of the external scores and DAYS_BIRTH for train and test clients.
 
