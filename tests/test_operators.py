@@ -482,3 +482,17 @@ def test_medians_without_a_fold(spark, monkeypatch, margin):
 def test_medians_without_a_fold_of_an_empty_table(spark):
     df = spark.createDataFrame([], "fold int, a double")
     assert ranking.medians_without_fold(df, ["a"], "fold", [1, 2]).collect() == []
+
+
+def test_density_equals_the_direct_sum(spark):
+    """Two classes of different width, ties and a far outlier; also far from any value."""
+    rng = np.random.default_rng(3)
+    values = {0: np.append(rng.normal(50, 4, 900), [50.0] * 40 + [400.0]), 1: rng.normal(80, 0.5, 300)}
+    rows = spark.createDataFrame([(c, float(v)) for c, vs in values.items() for v in vs], "c int, v double")
+    found = stats.kernel_density(rows, F.col("v"), "c", 60).collect()
+    assert len(found) == 120
+    for r in found:
+        vs = values[r["c"]]
+        h = vs.std(ddof=1) * len(vs) ** -0.2
+        want = np.exp(-(((r["x"] - vs) / h) ** 2) / 2).sum() / (len(vs) * h * math.sqrt(2 * math.pi))
+        assert r["density"] == pytest.approx(want, rel=1e-9, abs=1e-15)
