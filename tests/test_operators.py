@@ -438,6 +438,42 @@ def test_hidden_values_find_the_same_donors_by_groups_of_present_columns(spark,
     assert pairs[1200] < 10 * pairs[300]  # 16 times for all pairs
 
 
+@pytest.mark.parametrize("trees", [0, 1024])
+def test_rows_with_few_values_search_few_donors(spark, monkeypatch, trees):
+    """Rows that have only a coarse count, or nothing, find the donors of one search of all rows, whichever trees
+    there are; with trees of their own, they don't meet every donor with the same count."""
+    compared, kernel = spark.sparkContext.accumulator(0), knn._kernel
+
+    def counting(*args):
+        run = kernel(*args)
+
+        def counted(q, d):
+            compared.add(len(q) * len(d))
+            return run(q, d)
+
+        return counted
+
+    monkeypatch.setattr(knn, "_kernel", counting)
+    monkeypatch.setattr(knn, "MAX_TREE_COLUMNS", trees)
+    rng, pairs = np.random.default_rng(9), {}
+    for n in (300, 1200):
+        kind = rng.random(n)
+        rows = [(i, int(c) * 1.0 if k < 0.8 else None, *([float(a), float(b)] if k < 0.5 else [None, None]))
+                for i, (k, c, a, b) in enumerate(zip(kind, rng.integers(0, 3, n), *rng.normal(size=(2, n)).round(3), strict=True))]
+        frame = spark.createDataFrame(rows, "key long, count double, a double, b double")
+
+        def candidates(block):
+            found = knn.knn_candidates(frame, "key", ["count", "a", "b"], ["count", "a", "b"], 2, None, None, 30, block)
+            return sorted((r["qkey"], r["target"], [d["dkey"] for d in r["donors"]]) for r in found.collect())
+
+        before = compared.value
+        ranged = candidates(15)
+        pairs[n] = compared.value - before
+        assert ranged == candidates(100_000)
+    if trees:
+        assert pairs[1200] < 5 * pairs[300]  # 16 times for all pairs
+
+
 def test_versions_without_a_time_are_older_and_load_once(spark, tmp_path):
     schema = "code string, last_modified_t long, created_t long, url string"
     columns = ["code", "last_modified_t", "created_t", "url"]
