@@ -474,6 +474,30 @@ def test_rows_with_few_values_search_few_donors(spark, monkeypatch, trees):
         assert pairs[1200] < 5 * pairs[300]  # 16 times for all pairs
 
 
+def test_a_block_of_donors_is_searched_by_groups():
+    """Queries of one cell are compared with the donors near them, not with the whole block, and find the same."""
+    rng = np.random.default_rng(12)
+    x = np.round(rng.normal(size=(6000, 3)), 2)
+    x[rng.random(6000) < 0.2, 1] = np.nan
+    x[3000:3100] = x[:100]
+    queries = np.arange(0, 6000, 20)
+    search = knn._search_function()
+    near, dist, _ = search(x[queries], x, np.full(queries.size, np.inf))(np.arange(queries.size), 40)
+    present = (~np.isnan(x[queries]))[:, None] & ~np.isnan(x)
+    square = np.where(present, x[queries][:, None] - x, 0.0) ** 2
+    far = np.sqrt(3 / present.sum(axis=2) * square.sum(axis=2))
+    want = np.argsort(far, axis=1, kind="stable")[:, :10]
+    assert np.allclose(dist[:, :10], np.take_along_axis(far, want, axis=1), atol=1e-12)
+    assert (near[:5, :2] == [[q, q + 3000] for q in queries[:5]]).all()  # equal rows: the smaller key first
+
+
+def test_donors_on_both_sides_are_equally_near():
+    """Scaled values are rounded; a donor above and one below at the same distance still go by key."""
+    x = ((np.arange(40) % 20 - 1.37) / 0.83)[:, None]
+    near, dist, _ = knn._search_function()(x[5:6], x, np.array([np.inf]))(np.array([0]), 40)
+    assert near[0, :10].tolist() == [5, 25, 4, 6, 24, 26, 3, 7, 23, 27]
+
+
 def test_versions_without_a_time_are_older_and_load_once(spark, tmp_path):
     schema = "code string, last_modified_t long, created_t long, url string"
     columns = ["code", "last_modified_t", "created_t", "url"]
