@@ -375,6 +375,35 @@ def test_distinct_rows_tell_nulls_apart(spark):
     assert profile.distinct_row_count(rows).first()[0] == 4
 
 
+def test_wide_rows_are_searched_as_one_array(spark, monkeypatch):
+    """With a hundred columns the compared tables have few, and the donors are those of a single block."""
+    widths, kernel = spark.sparkContext.accumulator(0), knn._kernel
+
+    def watching(*args):
+        run = kernel(*args)
+
+        def watched(q, d):
+            widths.add(int(max(q.num_columns, d.num_columns) > 20))
+            return run(q, d)
+
+        return watched
+
+    monkeypatch.setattr(knn, "_kernel", watching)
+    rng, names = np.random.default_rng(8), [f"c{i}" for i in range(100)]
+    values = np.round(rng.normal(size=(150, 100)) * np.append([900, 300], np.ones(98)), 3)
+    values[rng.random(150) < 0.3, 1] = np.nan
+    values[rng.random(150) < 0.3, 2] = np.nan
+    frame = spark.createDataFrame([(i, *[None if np.isnan(v) else float(v) for v in row]) for i, row in enumerate(values)],
+                                  "key long, " + ", ".join(f"{c} double" for c in names))
+
+    def donors(block):
+        found = knn.knn_candidates(frame, "key", names, ["c1", "c2"], 3, donor_block_rows=block).collect()
+        return {(r["qkey"], r["target"]): [d["dkey"] for d in r["donors"]] for r in found}
+
+    assert donors(60) == donors(1000)
+    assert widths.value == 0
+
+
 def test_nearest_donors_without_comparing_all_rows(spark, monkeypatch):
     """The same donors as with every range searched, from pairs that grow far slower than the square of the rows."""
     compared, kernel = spark.sparkContext.accumulator(0), knn._kernel
